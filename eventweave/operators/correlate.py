@@ -31,13 +31,17 @@ def within_window(other_time: Column, start_time: Column, window_ms: int) -> Col
 
 
 def correlate(messages: DataFrame, params: FlowParams = DEFAULT, carry: tuple[str, ...] = ("payload_ts",),
-              bucket_ms: int | None = None) -> DataFrame:
+              bucket_ms: int | None = None, extra_pos: tuple[str, ...] = ()) -> DataFrame:
     """Every (other, start) pair of the window join.
 
     ``messages`` needs id, is_start, partition, offset and event_time, one row per message.
+    A message's position is (event_time, partition, offset, *extra_pos); ``extra_pos``
+    orders messages that share partition and offset.
     Output: id, other_partition, other_offset, other_time, start_partition, start_offset,
-    start_time, other_first, plus ``other_<c>`` and ``start_<c>`` for each carried column.
+    start_time, other_first, plus ``other_<c>`` and ``start_<c>`` for each carried column
+    and each ``extra_pos`` column.
     """
+    carry = tuple(carry) + tuple(c for c in extra_pos if c not in carry)
     width = bucket_ms or 2 * params.window_ms
     keyed = messages.where(F.col("id").isNotNull())
     starts = keyed.where(F.col("is_start")).select(
@@ -63,8 +67,9 @@ def correlate(messages: DataFrame, params: FlowParams = DEFAULT, carry: tuple[st
         others["id"].alias("id"),
         "other_partition", "other_offset", "other_time",
         "start_partition", "start_offset", "start_time",
-        position_before(("other_time", "other_partition", "other_offset"),
-                        ("start_time", "start_partition", "start_offset")).alias("other_first"),
+        position_before(("other_time", "other_partition", "other_offset", *[f"other_{c}" for c in extra_pos]),
+                        ("start_time", "start_partition", "start_offset", *[f"start_{c}" for c in extra_pos])
+                        ).alias("other_first"),
         *[f"other_{c}" for c in carry],
         *[f"start_{c}" for c in carry],
     )
@@ -74,6 +79,6 @@ def _short(column: str) -> str:
     return "time" if column == "event_time" else column
 
 
-def position_before(a: tuple[str, str, str], b: tuple[str, str, str]) -> Column:
-    """Position (event_time, partition, offset) ``a`` precedes position ``b``."""
+def position_before(a: tuple[str, ...], b: tuple[str, ...]) -> Column:
+    """Position ``a`` (event_time, partition, offset, ...) precedes position ``b``; nulls first."""
     return F.struct(*[F.col(c) for c in a]) < F.struct(*[F.col(c) for c in b])

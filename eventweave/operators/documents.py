@@ -30,10 +30,18 @@ DOCUMENT_COLUMNS = ["index_name", "id", "latestUpdateTimestamp", "startEventAdde
                     "event_partition", "event_offset", "start_partition", "start_offset"]
 
 
-def start_writes(messages: DataFrame, params: FlowParams = DEFAULT) -> DataFrame:
+def order_columns(extra_pos: tuple[str, ...] = ()) -> list[str]:
+    """Write-order columns when positions carry ``extra_pos`` tie-break columns."""
+    return (["trigger_time", "trigger_partition", "trigger_offset", *[f"trigger_{c}" for c in extra_pos], "phase",
+             "partner_time", "partner_partition", "partner_offset", *[f"partner_{c}" for c in extra_pos]])
+
+
+def start_writes(messages: DataFrame, params: FlowParams = DEFAULT, extra_pos: tuple[str, ...] = ()) -> DataFrame:
     """One write per start message, holding just that start."""
     starts = messages.where(F.col("is_start"))
     return starts.select(
+        *[F.col(c).alias(f"trigger_{c}") for c in extra_pos],
+        *[F.col(c).alias(f"partner_{c}") for c in extra_pos],
         F.lit(0).alias("phase"),
         F.col("partition").alias("event_partition"), F.col("offset").alias("event_offset"),
         F.col("partition").alias("start_partition"), F.col("offset").alias("start_offset"),
@@ -48,7 +56,7 @@ def start_writes(messages: DataFrame, params: FlowParams = DEFAULT) -> DataFrame
     )
 
 
-def joined_writes(pairs: DataFrame, params: FlowParams = DEFAULT) -> DataFrame:
+def joined_writes(pairs: DataFrame, params: FlowParams = DEFAULT, extra_pos: tuple[str, ...] = ()) -> DataFrame:
     """One write per correlated pair, holding the non-start event, keyed by the start's id
     and stamped with that event's payload timestamp."""
     other_later = ~F.col("other_first")
@@ -58,6 +66,8 @@ def joined_writes(pairs: DataFrame, params: FlowParams = DEFAULT) -> DataFrame:
         return F.when(other_later, o if later else s).otherwise(s if later else o)
 
     return pairs.select(
+        *[pick(True, c).alias(f"trigger_{c}") for c in extra_pos],
+        *[pick(False, c).alias(f"partner_{c}") for c in extra_pos],
         F.lit(1).alias("phase"),
         F.col("other_partition").alias("event_partition"), F.col("other_offset").alias("event_offset"),
         "start_partition", "start_offset",
@@ -72,9 +82,10 @@ def joined_writes(pairs: DataFrame, params: FlowParams = DEFAULT) -> DataFrame:
     )
 
 
-def document_writes(messages: DataFrame, pairs: DataFrame, params: FlowParams = DEFAULT) -> DataFrame:
+def document_writes(messages: DataFrame, pairs: DataFrame, params: FlowParams = DEFAULT,
+                    extra_pos: tuple[str, ...] = ()) -> DataFrame:
     """All writes of the live flow: start and joined documents, duplicates kept."""
-    return start_writes(messages, params).unionByName(joined_writes(pairs, params))
+    return start_writes(messages, params, extra_pos).unionByName(joined_writes(pairs, params, extra_pos))
 
 
 def last_write(writes: DataFrame, keys: list[str], order: list[str], payload: list[str]) -> DataFrame:
@@ -89,9 +100,10 @@ def last_write(writes: DataFrame, keys: list[str], order: list[str], payload: li
     return reduced.select(*keys, *[F.col("_last").getField(c).alias(c) for c in order + payload])
 
 
-def final_documents(writes: DataFrame) -> DataFrame:
+def final_documents(writes: DataFrame, extra_pos: tuple[str, ...] = ()) -> DataFrame:
     """What readers of the daily indices see: per (index_name, id), the last write."""
     payload = ["latestUpdateTimestamp", "startEventAdded", "event_partition", "event_offset",
                "start_partition", "start_offset"]
-    last = last_write(writes, ["index_name", "id"], ORDER_COLUMNS, payload)
-    return last.select(*DOCUMENT_COLUMNS, *[c for c in ORDER_COLUMNS if c != "phase"])
+    order = order_columns(extra_pos)
+    last = last_write(writes, ["index_name", "id"], order, payload)
+    return last.select(*DOCUMENT_COLUMNS, *[c for c in order if c != "phase"])
