@@ -103,6 +103,13 @@ FROM index_writes
 QUALIFY row_number() OVER (PARTITION BY index_name, id ORDER BY write_time DESC, write_id DESC) = 1
 """
 
+CURRENT_DOCUMENT_SIZES_SQL = """
+SELECT index_name, id, write_id, write_time, latestUpdateTimestamp, startEventAdded,
+       len(relatedEvents)::INTEGER AS n_events
+FROM index_writes
+QUALIFY row_number() OVER (PARTITION BY index_name, id ORDER BY write_time DESC, write_id DESC) = 1
+"""
+
 MERGED_DOCUMENTS_SQL = """
 SELECT index_name, id, count(*) AS n_writes,
        arg_min_null(latestUpdateTimestamp, struct_pack(a := write_time, b := write_id)) AS latestUpdateTimestamp,
