@@ -133,6 +133,10 @@ def send_bulk(bodies: DataFrame, make_sender: Callable[[], BulkSender], batch_si
     ``make_sender`` is called once per task and returns a function that posts a bulk
     payload and returns the parsed response; credentials and TLS settings belong to it.
     """
+    from eventweave.session import ship_package
+
+    ship_package(bodies.sparkSession)
+
     def send_partition(rows):
         sender = make_sender()
         chunk = []
