@@ -29,7 +29,14 @@ from eventweave.operators.sessions import position_text
 from eventweave.params import DEFAULT, FlowParams
 from eventweave.plans.index import DOC_FIELDS, flushed_index, kept_sessions
 from eventweave.sinks.index_table import upsert_index_table
-from eventweave.streaming.sinks import dropped_by_watermark, path_exists, read_batches, run_available, write_batch
+from eventweave.streaming.sinks import (
+    batch_path,
+    dropped_by_watermark,
+    path_exists,
+    read_batches,
+    run_available,
+    write_batch,
+)
 
 PAIR_KEY = ["other_partition", "other_offset", "start_partition", "start_offset"]
 PAIR_COLUMNS = ["id", "other_partition", "other_offset", "start_partition", "start_offset",
@@ -207,9 +214,13 @@ def flush_sessions_batch(batch: DataFrame, batch_id: int, output: str, params: F
     ledger_root = os.path.join(output, "ledger")
     index_root = os.path.join(output, "index")
     marks = _read_or_empty(spark, ledger_root, "batch_id bigint, id string, marked_at timestamp")
-    kept = kept_sessions(sessions, marks.where(F.col("batch_id") == F.lit(batch_id)))
-    write_batch(flushed_index(kept, params), index_root, batch_id)
-    kept.select("batch_id", "id", F.current_timestamp().alias("marked_at")).write.mode("append").parquet(ledger_root)
+    kept = kept_sessions(sessions, marks.where(F.col("batch_id") == F.lit(batch_id))).cache()
+    # Appended, not replaced: a retried pass writes only what the ledger has not marked,
+    # and readers keep the last write per document.
+    flushed_index(kept, params).write.mode("append").parquet(batch_path(index_root, batch_id))
+    kept.select("batch_id", "id").distinct().withColumn("marked_at", F.current_timestamp()).write.mode(
+        "append").parquet(ledger_root)
+    kept.unpersist()
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -218,12 +229,17 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def flush_input(events: DataFrame, params: FlowParams = DEFAULT) -> DataFrame:
+    """Events as a flush pass reads them: lookups and the start flag."""
+    return with_start_flag(with_lookups(events).select("partition", "offset", "arrival_time", "event_time", "id",
+                                                       "name", "payload_ts"), params)
+
+
 def stream_session_flush(events: DataFrame, run: StreamRun, params: FlowParams = DEFAULT,
                          every: str | None = "30 seconds") -> StreamRun:
     """Every ``every`` of processing time, flush the sessions of the events read in that
     pass. With ``every`` None the stream runs over what is available and stops."""
-    looked = with_start_flag(with_lookups(events).select("partition", "offset", "arrival_time", "event_time", "id",
-                                                         "name", "payload_ts"), params)
+    looked = flush_input(events, params)
     run_available(looked, run.checkpoint, lambda df, bid: flush_sessions_batch(df, bid, run.output, params),
                   processing_time=every)
     return run
