@@ -65,13 +65,38 @@ def _lookup(col: Column, dtype: DataType, field: str) -> Column | None:
         elif isinstance(f.dataType, ArrayType) and isinstance(f.dataType.elementType, StructType):
             element = f.dataType.elementType
             if _can_hold(element, field):
-                per_element = F.transform(child, _element_lookup(element, field))
-                parts.append(F.get(F.filter(per_element, lambda v: v.isNotNull()), 0))
+                parts.append(_first_in_array(child, element, field))
     if not parts:
         return None
     return parts[0] if len(parts) == 1 else F.coalesce(*parts)
 
 
+def _struct_chain(dtype: StructType, field: str) -> list[str] | None:
+    """Field names leading to the only candidate of a lookup, when that candidate is
+    reached through structs alone and holds text; otherwise None."""
+    paths = lookup_paths(dtype, field)
+    if len(paths) != 1 or "[]" in paths[0].path or paths[0].type_name != "string":
+        return None
+    return paths[0].path.split(".")
+
+
+def _first_in_array(arr: Column, element: StructType, field: str) -> Column:
+    """First non-null lookup result among an array's struct elements.
+
+    When each element has a single struct path to a text field, the field is pulled out
+    of all elements at once and nulls are dropped, which stays in generated code;
+    otherwise each element is searched with a lambda.
+    """
+    chain = _struct_chain(element, field)
+    if chain is not None:
+        values = arr
+        for name in chain:
+            values = values.getField(name)
+        return F.get(F.array_compact(values), 0)
+    per_element = F.transform(arr, _element_lookup(element, field))
+    return F.get(F.filter(per_element, lambda v: v.isNotNull()), 0)
+
+
 def _element_lookup(element: StructType, field: str):
     def look(e: Column) -> Column:
         return _lookup(e, element, field)

@@ -76,23 +76,31 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks on every executor.
 
     Operators that run Python per Arrow batch reference the package's functions; when the
-    package is not installed on the executors, a zip of it is added to the job once per
-    SparkContext.
+    package is not installed on the executors, a zip of it is written to the shared
+    folder (through Hadoop's file system, so any cluster storage works) and added to the
+    job once per SparkContext.
     """
+    import io
     import zipfile
 
     sc = spark.sparkContext
     if getattr(sc, _SHIPPED_ATTR, False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(shared_dir(spark), "eventweave", "pyfiles", uuid.uuid4().hex)
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "eventweave.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    archive = os.path.join(shared_dir(spark), "eventweave", "pyfiles", uuid.uuid4().hex, "eventweave.zip")
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(archive)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(archive)
     setattr(sc, _SHIPPED_ATTR, True)
