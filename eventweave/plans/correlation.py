@@ -159,3 +159,13 @@ __all__ = [
     "correlate_events", "start_documents", "joined_documents", "document_writes_query",
     "correlate_backfill", "reindex_day", "correlate_processing_clock", "utc_date_text",
 ]
+
+
+def backfill_index_table(spark: SparkSession, base_dir: str, params: FlowParams = DEFAULT) -> DataFrame:
+    """Run the backfill into a new daily index table under the shared folder and read the
+    table back: one document per (index_name, id) with its body (id,
+    latestUpdateTimestamp, startEventAdded, relatedEvents) and where it came from."""
+    from eventweave.plans.jobs import run_backfill
+    from eventweave.session import run_dir
+
+    return run_backfill(spark, base_dir, run_dir(spark, "backfill_index_table"), params)

@@ -134,3 +134,21 @@ SELECT other_partition, other_offset, id, count(*) AS n_starts, min(start_time)
        max(start_time) AS last_start_time
 FROM pairs GROUP BY other_partition, other_offset, id HAVING count(*) >= 2
 """
+
+LATE_PAIR_LOSS_SQL = MESSAGES_CTE + f"""
+SELECT 'aggregated-info' || {utc_day_sql('greatest(other_time, start_time)')} AS index_name, count(*) AS n_pairs,
+       count(*) FILTER (WHERE epoch_us(other_arrival) - epoch_us(other_time) > 2400000000
+                           OR epoch_us(start_arrival) - epoch_us(start_time) > 2400000000) AS n_late_pairs,
+       n_late_pairs / n_pairs AS late_share
+FROM pairs GROUP BY 1
+"""
+
+START_FOLLOWUPS_SQL = MESSAGES_CTE + """
+SELECT s.part AS start_partition, s.off AS start_offset, s.id, s.event_time AS start_time,
+       count(p.id) FILTER (WHERE p.other_first) AS n_before,
+       count(p.id) FILTER (WHERE NOT p.other_first) AS n_after,
+       max(p.other_time) AS last_followup_time
+FROM msg s LEFT JOIN pairs p ON p.start_partition = s.part AND p.start_offset = s.off
+WHERE s.is_start
+GROUP BY s.part, s.off, s.id, s.event_time
+"""

@@ -74,3 +74,36 @@ def multi_start_pairs(spark: SparkSession, base_dir: str, params: FlowParams = D
         F.count(F.lit(1)).alias("n_starts"), F.min("start_time").alias("first_start_time"),
         F.max("start_time").alias("last_start_time"))
     return out.where(F.col("n_starts") >= 2)
+
+
+def late_pair_loss(spark: SparkSession, base_dir: str, params: FlowParams = DEFAULT) -> DataFrame:
+    """Per daily index of joined documents, the correlated pairs a stream with the
+    watermark delay may miss: those where either event first arrived later than the
+    delay after its event time."""
+    messages = messages_of(spark, base_dir, params)
+    pairs = correlate(messages, params, carry=("arrival_time",))
+    delay = F.lit(params.watermark_delay_ms * 1000)
+
+    def late(side: str):
+        return F.unix_micros(f"{side}_arrival_time") - F.unix_micros(f"{side}_time") > delay
+
+    indexed = pairs.select(index_name(params.index_prefix, F.greatest("other_time", "start_time")).alias("index_name"),
+                           (late("other") | late("start")).alias("late"))
+    out = indexed.groupBy("index_name").agg(F.count(F.lit(1)).alias("n_pairs"), F.count_if("late").alias("n_late_pairs"))
+    return out.withColumn("late_share", F.col("n_late_pairs") / F.col("n_pairs"))
+
+
+def start_followups(spark: SparkSession, base_dir: str, params: FlowParams = DEFAULT) -> DataFrame:
+    """Per start message, how many events of its process it was joined with before and
+    after it, and the time of the last of them (null when none)."""
+    messages = messages_of(spark, base_dir, params)
+    per_start = correlate(messages, params).groupBy("start_partition", "start_offset").agg(
+        F.count_if("other_first").alias("n_before"), F.count_if(~F.col("other_first")).alias("n_after"),
+        F.max("other_time").alias("last_followup_time"))
+    starts = messages.where(F.col("is_start")).select(
+        F.col("partition").alias("start_partition"), F.col("offset").alias("start_offset"), "id",
+        F.col("event_time").alias("start_time"))
+    out = starts.join(per_start, ["start_partition", "start_offset"], "left")
+    return out.select("start_partition", "start_offset", "id", "start_time",
+                      F.coalesce(F.col("n_before"), F.lit(0)).alias("n_before"),
+                      F.coalesce(F.col("n_after"), F.lit(0)).alias("n_after"), "last_followup_time")

@@ -42,6 +42,8 @@ CASES = [
     (reports.orphan_starts, events_sql.ORPHAN_STARTS_SQL),
     (reports.unmatched_events, events_sql.UNMATCHED_EVENTS_SQL),
     (reports.multi_start_pairs, events_sql.MULTI_START_PAIRS_SQL),
+    (reports.late_pair_loss, events_sql.LATE_PAIR_LOSS_SQL),
+    (reports.start_followups, events_sql.START_FOLLOWUPS_SQL),
     (sessions.session_documents, sessions_sql.SESSION_DOCUMENTS_SQL),
     (sessions.accumulate_daily_documents, sessions_sql.ACCUMULATED_DOCUMENTS_SQL),
     (sessions.session_flush, sessions_sql.SESSION_FLUSH_SQL),
