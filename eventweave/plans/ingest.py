@@ -225,7 +225,12 @@ def schema_usage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_and_correlate(spark: SparkSession, base_dir: str, params: FlowParams = DEFAULT) -> DataFrame:
     """From the raw topic to final daily documents: decode, drop rejects, correlate."""
-    events = typed_events(_decoded(spark, base_dir))
+    return correlate_decoded(typed_events(_decoded(spark, base_dir)), params)
+
+
+def correlate_decoded(events: DataFrame, params: FlowParams = DEFAULT) -> DataFrame:
+    """Final daily documents over typed events (one row per valid message): event time is
+    the message time truncated to milliseconds, ids and names the decoded lookups."""
     messages = events.select(
         "partition", "offset", truncate_ms(F.col("event_time")).alias("event_time"),
         F.col("bpiId").alias("id"), "name", F.col("timestamp").alias("payload_ts"),

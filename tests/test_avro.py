@@ -162,3 +162,45 @@ def test_lookups_after_decode(spark, records):
         if expected is None:
             expected = r["bpiId"]
         assert got[i] == expected
+
+
+TIMELINE = [  # (offset, bpiId, name, time) on 2024-01-01 unless a date is given
+    (1, "A", "step", "09:19:59.999"), (2, "A", "step", "09:20:00"), (3, "A", "start", "10:00:00"),
+    (4, "B", "step", "10:00:00"), (5, None, "START", "10:01:00"), (6, "C", "Start", "10:05:00"),
+    (7, "D", "START", "10:10:00"), (8, "D", None, "10:15:00"), (9, "D", "START", "10:20:00"),
+    (10, "A", "step", "10:40:00"), (11, "A", "step", "10:40:00.001"), (12, "E", "START", "23:50:00"),
+    (13, "E", "step", "2024-01-02 00:10:00"),
+]
+S_EVENT = {"type": "record", "name": "Ev", "fields": [
+    {"name": "header", "type": ["null", {"type": "record", "name": "Hd", "fields": [
+        {"name": "trace", "type": {"type": "record", "name": "Tr", "fields": [
+            {"name": "bpiId", "type": ["null", "string"]}]}}]}]},
+    {"name": "name", "type": ["null", "string"]},
+    {"name": "timestamp", "type": ["null", "string"]},
+]}
+
+
+def test_timeline_from_raw_messages(spark):
+    """The whole flow from framed Avro messages: ids nested in a header, one repeated delivery."""
+    import datetime as dt
+
+    from eventweave.params import FlowParams
+    from eventweave.plans.ingest import correlate_decoded
+
+    rows = []
+    for offset, bpi, name, when in TIMELINE:
+        text = when if " " in when else "2024-01-01 " + when
+        at = dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+        record = {"header": {"trace": {"bpiId": bpi}}, "name": name, "timestamp": f"t{offset}"}
+        value = b"\x00\x00\x00\x00\x09" + _enc(S_EVENT, record)
+        rows.append((b"k", value, "t", 0, offset, at, 0))
+    rows.append(rows[9])  # offset 10 delivered twice
+    messages = spark.createDataFrame(rows, TOPIC_MESSAGES).dropDuplicates(["topic", "partition", "offset"])
+    decoded = decoded_messages(messages.withColumnRenamed("timestamp", "timestamp_msg"), _registry(spark, {9: S_EVENT}))
+    docs = correlate_decoded(typed_events(decoded), FlowParams(start_name="START")).collect()
+    got = {(r.index_name, r.id): (r.event_offset, r.phase, r.latestUpdateTimestamp) for r in docs}
+    assert got == {
+        ("aggregated-info2024-01-01", "A"): (10, 1, "t10"), ("aggregated-info2024-01-01", "C"): (6, 0, None),
+        ("aggregated-info2024-01-01", "D"): (8, 1, "t8"), ("aggregated-info2024-01-01", "E"): (12, 0, None),
+        ("aggregated-info2024-01-02", "E"): (13, 1, "t13"),
+    }
