@@ -224,8 +224,21 @@ def schema_usage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_and_correlate(spark: SparkSession, base_dir: str, params: FlowParams = DEFAULT) -> DataFrame:
-    """From the raw topic to final daily documents: decode, drop rejects, correlate."""
-    return correlate_decoded(typed_events(_decoded(spark, base_dir)), params)
+    """From the raw topic to final daily documents: decode, drop rejects, correlate.
+
+    The flow reads the decoded events three times (start writes and both sides of the
+    join). Messages are decoded before repeated deliveries are removed, so the shuffle of
+    that removal sits above the decoder: the three reads share it as one reused exchange
+    and each message is decoded once. Only the columns the flow needs cross the shuffle.
+    """
+    raw = _messages(spark, base_dir).withColumnRenamed("timestamp", "timestamp_msg")
+    decoded = decoded_messages(raw, read_table(spark, base_dir, "writer_schemas"))
+    content = ["event_time", "name", "bpiId", "timestamp"]
+    ok = decoded.where(F.col("status").isNull()).withColumnRenamed("timestamp_msg", "event_time")
+    # Copies are identical rows, so any one stands for the message. The columns travel
+    # packed in one struct: every read of the result then needs the same shuffle.
+    one = ok.groupBy(*MESSAGE_KEY).agg(F.any_value(F.struct(*content)).alias("_m"))
+    return correlate_decoded(one.select(*MESSAGE_KEY, *[F.col("_m").getField(c).alias(c) for c in content]), params)
 
 
 def correlate_decoded(events: DataFrame, params: FlowParams = DEFAULT) -> DataFrame:

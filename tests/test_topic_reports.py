@@ -67,3 +67,26 @@ def test_unified_schema_flags_conflicts(spark, sf001):
     assert got["name"].conflict and list(got["name"].types) == ["enum", "string"]
     assert not got["timestamp"].conflict and got["timestamp"].n_schemas == 6 and got["timestamp"].nullable
     assert got["header"].first_schema == 102 and got["header"].nullable
+
+
+def test_end_to_end_equals_correlating_the_ingested_table(spark, odd):
+    """The end-to-end job decodes before removing repeated deliveries; the result must
+    equal correlating the typed table that ingest writes."""
+    from compare import spark_rows
+
+    staged = ingest.correlate_decoded(ingest.ingest_messages(spark, odd))
+    assert spark_rows(ingest.ingest_and_correlate(spark, odd)) == spark_rows(staged)
+
+
+def test_end_to_end_decodes_each_message_once(spark, sf001):
+    """All reads of the decoded events share one shuffle, so the decoder runs once."""
+    import contextlib
+    import io
+
+    df = ingest.ingest_and_correlate(spark, sf001)
+    df.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    final = out.getvalue().split("== Initial Plan ==")[0]
+    assert final.count("MapInArrow (") == 1
