@@ -86,7 +86,10 @@ def session_flush(spark: SparkSession, base_dir: str, params: FlowParams = DEFAU
     messages read in it, writes every session and forgets it.
 
     The index keeps per (index_name, id) the write with the greatest (batch_id,
-    session_end, session_start).
+    session_end, session_start). An id is written in many passes and only one session per
+    index survives, so sessions are first found and reduced to the survivors without
+    their event lists; the lists are then gathered for the survivors alone, by joining the
+    pass's events to each surviving session's time span.
     """
     messages = messages_of(spark, base_dir, params).where(F.col("id").isNotNull())
     origin = F.unix_micros(F.to_timestamp(F.lit(pass_origin)))
@@ -97,7 +100,6 @@ def session_flush(spark: SparkSession, base_dir: str, params: FlowParams = DEFAU
         "n_events": (F.count(F.lit(1)), "sum"),
         "n_starts": (F.count_if("is_start"), "sum"),
         "_last": (F.max(F.struct(pos.alias("p"), F.col("payload_ts").alias("v"))), "max"),
-        "_events": (F.array_sort(F.collect_list(pos)), "concat"),
     }
     sessions = sessionize(passes, ["batch_id", "id"], "event_time", params.session_gap_ms, measures)
     docs = sessions.select(
@@ -105,15 +107,24 @@ def session_flush(spark: SparkSession, base_dir: str, params: FlowParams = DEFAU
         "id", "batch_id", "session_start", "session_end", "n_events",
         (F.col("n_starts") > 0).alias("startEventAdded"),
         F.col("_last.v").alias("latestUpdateTimestamp"),
-        F.array_join(F.transform("_events", lambda e: position_text(e.getField("partition"), e.getField("offset"))),
-                     ",").alias("events"),
     )
     order = ["batch_id", "session_end", "session_start"]
-    payload = ["n_events", "startEventAdded", "latestUpdateTimestamp", "events"]
+    payload = ["n_events", "startEventAdded", "latestUpdateTimestamp"]
     last = docs.groupBy("index_name", "id").agg(
         F.max(F.struct(*[F.col(c) for c in order + payload])).alias("_w"))
     columns = ["batch_id", "session_start", "session_end", *payload]
-    return last.select("index_name", "id", *[F.col("_w").getField(c).alias(c) for c in columns])
+    survivors = last.select("index_name", "id", *[F.col("_w").getField(c).alias(c) for c in columns])
+    # Sessions of one (batch_id, id) are more than a gap apart, so the span picks exactly
+    # the events of that session.
+    events = passes.select(F.col("batch_id").alias("_b"), F.col("id").alias("_id"), pos.alias("_pos"))
+    members = survivors.join(
+        events, (F.col("batch_id") == F.col("_b")) & (F.col("id") == F.col("_id"))
+        & F.col("_pos.event_time").between(F.col("session_start"), F.col("session_end")), "inner")
+    listed = members.groupBy("index_name", "id", *columns).agg(F.array_sort(F.collect_list("_pos")).alias("_events"))
+    return listed.select(
+        "index_name", "id", *columns,
+        F.array_join(F.transform("_events", lambda e: position_text(e.getField("partition"), e.getField("offset"))),
+                     ",").alias("events"))
 
 
 def _signup_events(spark: SparkSession, base_dir: str) -> DataFrame:
