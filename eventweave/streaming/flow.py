@@ -10,10 +10,11 @@ last-write-wins is applied by the idempotent batch sinks and their readers.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventweave.operators.correlate import correlate
 from eventweave.operators.documents import (
@@ -31,8 +32,8 @@ from eventweave.plans.index import DOC_FIELDS, flushed_index, kept_sessions
 from eventweave.sinks.index_table import upsert_index_table
 from eventweave.streaming.sinks import (
     batch_path,
-    dropped_by_watermark,
     path_exists,
+    progress_summary,
     read_batches,
     run_available,
     write_batch,
@@ -50,6 +51,19 @@ class StreamRun:
     output: str
     checkpoint: str
     dropped_late_rows: int = 0
+    #: The last query started for this run; a query with a processing-time trigger keeps
+    #: running until ``query.stop()``.
+    query: StreamingQuery | None = None
+    #: Totals of the last finished query (see ``streaming.sinks.progress_summary``).
+    progress: dict = field(default_factory=dict)
+
+    def record(self, query: StreamingQuery) -> StreamingQuery:
+        """Keep the query and, once it has finished, its progress totals."""
+        self.query = query
+        if not query.isActive:
+            self.progress = progress_summary(query)
+            self.dropped_late_rows += self.progress["dropped_late_rows"]
+        return query
 
 
 def prepare(events: DataFrame, params: FlowParams = DEFAULT) -> DataFrame:
@@ -66,8 +80,7 @@ def stream_pairs(events: DataFrame, run: StreamRun, params: FlowParams = DEFAULT
     Join state is released once the watermark passes an entry's time by the window.
     """
     pairs = correlate(prepare(events, params), params).select(*PAIR_COLUMNS)
-    query = run_available(pairs, run.checkpoint, lambda df, bid: write_batch(df, run.output, bid))
-    run.dropped_late_rows += dropped_by_watermark(query)
+    run.record(run_available(pairs, run.checkpoint, lambda df, bid: write_batch(df, run.output, bid)))
     return run
 
 
@@ -89,8 +102,7 @@ def stream_documents(events: DataFrame, run: StreamRun, params: FlowParams = DEF
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(last_write(batch, ["index_name", "id"], order, payload), run.output, batch_id)
 
-    query = run_available(writes, run.checkpoint, sink)
-    run.dropped_late_rows += dropped_by_watermark(query)
+    run.record(run_available(writes, run.checkpoint, sink))
     return run
 
 
@@ -105,7 +117,7 @@ def stream_start_documents(events: DataFrame, run: StreamRun, params: FlowParams
     starts = start_writes(prepare(events, params), params).select(
         "event_partition", "event_offset", "index_name", "id", "latestUpdateTimestamp", "startEventAdded",
         F.lit(1).alias("n_events"))
-    run_available(starts, run.checkpoint, lambda df, bid: write_batch(df, run.output, bid))
+    run.record(run_available(starts, run.checkpoint, lambda df, bid: write_batch(df, run.output, bid)))
     return run
 
 
@@ -130,8 +142,7 @@ def stream_sessions(events: DataFrame, run: StreamRun, params: FlowParams = DEFA
         (F.col("n_starts") > 0).alias("startEventAdded"), F.col("_last.v").alias("latestUpdateTimestamp"),
         position_text(F.col("_first.partition"), F.col("_first.offset")).alias("first_event"),
         position_text(F.col("_last.p.partition"), F.col("_last.p.offset")).alias("last_event"))
-    query = run_available(out, run.checkpoint, sink_path=run.output)
-    run.dropped_late_rows += dropped_by_watermark(query)
+    run.record(run_available(out, run.checkpoint, sink_path=run.output))
     return run
 
 
@@ -141,7 +152,7 @@ def stream_audit(messages: DataFrame, run: StreamRun) -> StreamRun:
     from eventweave.sources.topic import audit_rows
 
     rows = audit_rows(messages).observe("audit_rows", F.count(F.lit(1)).alias("rows"))
-    run_available(rows, run.checkpoint, sink_path=run.output)
+    run.record(run_available(rows, run.checkpoint, sink_path=run.output))
     return run
 
 
@@ -159,7 +170,7 @@ def stream_ingest(messages: DataFrame, writer_schemas: DataFrame, run: StreamRun
         write_batch(rejects(batch), os.path.join(run.output, "rejects"), batch_id)
         batch.unpersist()
 
-    run_available(decoded, run.checkpoint, sink)
+    run.record(run_available(decoded, run.checkpoint, sink))
     return run
 
 
@@ -182,7 +193,7 @@ def stream_upsert(writes: DataFrame, run: StreamRun) -> StreamRun:
         upsert_index_table(spark, table, batch.select("index_name", "id", *DOC_FIELDS), ["index_name", "id"],
                            ["write_time", "write_id"], ["index_name", "id", *DOC_FIELDS], exists)
 
-    run_available(writes, run.checkpoint, sink)
+    run.record(run_available(writes, run.checkpoint, sink))
     return run
 
 
@@ -240,8 +251,8 @@ def stream_session_flush(events: DataFrame, run: StreamRun, params: FlowParams =
     """Every ``every`` of processing time, flush the sessions of the events read in that
     pass. With ``every`` None the stream runs over what is available and stops."""
     looked = flush_input(events, params)
-    run_available(looked, run.checkpoint, lambda df, bid: flush_sessions_batch(df, bid, run.output, params),
-                  processing_time=every)
+    run.record(run_available(looked, run.checkpoint,
+                             lambda df, bid: flush_sessions_batch(df, bid, run.output, params), processing_time=every))
     return run
 
 
@@ -284,7 +295,7 @@ def live_documents(messages: DataFrame, writer_schemas: DataFrame, run: StreamRu
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(last_write(batch, ["index_name", "id"], order, payload), run.output, batch_id)
 
-    run_available(writes, run.checkpoint, sink, processing_time=processing_time)
+    run.record(run_available(writes, run.checkpoint, sink, processing_time=processing_time))
     return run
 
 

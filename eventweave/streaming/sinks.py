@@ -66,6 +66,28 @@ def run_available(df: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame,
     return query
 
 
+def progress_summary(query: StreamingQuery) -> dict:
+    """Totals over the query's recent batches (Spark keeps the last
+    ``spark.sql.streaming.numRecentProgressUpdates`` of them, 100 by default): batches,
+    rows read, seconds spent in triggers, rows read per busy second, the largest state
+    held by its stateful operators after a batch, and rows dropped as too late.
+
+    Rows read count once per scan: a source both sides of a stream join read counts twice.
+    """
+    batches = list(query.recentProgress)
+    rows = sum(int(p.get("numInputRows", 0) or 0) for p in batches)
+    busy_ms = sum(int((p.get("durationMs") or {}).get("triggerExecution", 0) or 0) for p in batches)
+    state = [sum(int(op.get("numRowsTotal", 0) or 0) for op in (p.get("stateOperators") or [])) for p in batches]
+    return {
+        "batches": len(batches),
+        "rows_read": rows,
+        "busy_seconds": round(busy_ms / 1000.0, 3),
+        "rows_per_second": round(rows * 1000.0 / busy_ms, 1) if busy_ms else 0.0,
+        "peak_state_rows": max(state, default=0),
+        "dropped_late_rows": dropped_by_watermark(query),
+    }
+
+
 def dropped_by_watermark(query: StreamingQuery) -> int:
     """Rows the query's stateful operators dropped as too late, over all its batches."""
     total = 0

@@ -46,6 +46,10 @@ def test_late_events_are_dropped_by_the_watermark(spark, tmp_path):
     pairs = {(r.other_offset, r.start_offset) for r in flow.read_pairs(spark, run.output).collect()}
     assert pairs == {(7, 3)}
     assert run.dropped_late_rows == 2
+    # Both sides of the join scan the source, so its 9 rows are read twice.
+    assert run.progress["batches"] == 3 and run.progress["rows_read"] == 18
+    assert run.progress["peak_state_rows"] > 0 and run.progress["dropped_late_rows"] == 2
+    assert not run.query.isActive
 
 
 def test_late_starts_are_still_written(spark, tmp_path):
