@@ -124,3 +124,73 @@ def test_session_flush_stream_marks_the_ledger(spark, data_root, tmp_path):
     flow.flush_sessions_batch(retry, 0, run.output)
     assert spark.read.parquet(os.path.join(run.output, "ledger")).count() == n_marks
     assert spark_rows(flow.read_flushed_index(spark, run.output)) == index
+
+
+def _topic_files(spark, odd, folder, n_files=3):
+    """The odd topic laid out as ``n_files`` message files in broker-time order."""
+    from eventweave.sources.tables import read_table
+
+    msgs = read_table(spark, odd, "topic_messages")
+    ordered = msgs.repartitionByRange(n_files, "timestamp", "partition", "offset").sortWithinPartitions(
+        "timestamp", "partition", "offset")
+    staged = folder + "_all"
+    ordered.write.mode("overwrite").parquet(staged)
+    parts = sorted(f for f in os.listdir(staged) if f.startswith("part-") and f.endswith(".parquet"))
+    return staged, parts
+
+
+def _copy_part(staged, part, folder, mtime):
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, part)
+    with open(os.path.join(staged, part), "rb") as src, open(target, "wb") as dst:
+        dst.write(src.read())
+    os.utime(target, (mtime, mtime))
+
+
+def _messages_stream(spark, folder):
+    from eventweave.sources.tables import TOPIC_MESSAGES
+
+    return spark.readStream.schema(TOPIC_MESSAGES).option("maxFilesPerTrigger", 1).parquet(folder)
+
+
+def test_stream_ingest_resumes_and_equals_batch_ingest(spark, odd, tmp_path):
+    """Stopped after part of the topic and started again on the rest, the stream ends
+    with exactly the batch ingest's typed events and rejects."""
+    from eventweave.plans import ingest
+    from eventweave.sources.tables import read_table
+
+    staged, parts = _topic_files(spark, odd, str(tmp_path / "topic"))
+    src = str(tmp_path / "src")
+    run = flow.StreamRun(str(tmp_path / "out"), str(tmp_path / "cp"))
+    schemas = read_table(spark, odd, "writer_schemas")
+    for i, part in enumerate(parts[:-1]):
+        _copy_part(staged, part, src, 1_000 + i)
+    flow.stream_ingest(_messages_stream(spark, src), schemas, run)
+    _copy_part(staged, parts[-1], src, 9_000)
+    flow.stream_ingest(_messages_stream(spark, src), schemas, run)
+    streamed, bad = flow.read_ingested(spark, run.output)
+    assert spark_rows(streamed.select(*ingest.TYPED_COLUMNS)) == spark_rows(ingest.ingest_messages(spark, odd))
+    batch = ingest.rejects(ingest._decoded(spark, odd))
+    assert spark_rows(bad.select(*batch.columns)) == spark_rows(batch)
+
+
+def test_live_service_names_indices_by_write_date(spark, odd, tmp_path):
+    """Every live document goes to the index of the day it was written, and the service
+    documents exactly the process instances the batch flow documents."""
+    import datetime as dt
+
+    from eventweave.plans import ingest
+    from eventweave.sources.tables import read_table
+
+    staged, parts = _topic_files(spark, odd, str(tmp_path / "topic"))
+    src = str(tmp_path / "src")
+    for i, part in enumerate(parts):
+        _copy_part(staged, part, src, 1_000 + i)
+    run = flow.StreamRun(str(tmp_path / "out"), str(tmp_path / "cp"))
+    before = dt.datetime.now(dt.timezone.utc).date()
+    flow.live_documents(_messages_stream(spark, src), read_table(spark, odd, "writer_schemas"), run)
+    after = dt.datetime.now(dt.timezone.utc).date()
+    docs = flow.read_live_documents(spark, run.output).collect()
+    assert {d.index_name for d in docs} <= {f"aggregated-info{day.isoformat()}" for day in (before, after)}
+    batch_ids = {r.id for r in ingest.ingest_and_correlate(spark, odd).select("id").distinct().collect()}
+    assert {d.id for d in docs} == batch_ids
