@@ -30,7 +30,7 @@ def skewed_rows(seed: int, n: int = 900):
     bucket edges."""
     rng = random.Random(seed)
     rows = []
-    for offset in range(n):
+    for _ in range(n):
         r = rng.random()
         key = "hot" if r < 1 / 3 else (None if r < 0.36 else f"k{rng.randrange(60)}")
         if key == "hot" and rng.random() < 0.3 and rows:
