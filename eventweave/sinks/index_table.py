@@ -58,12 +58,17 @@ def bulk_bodies(current: DataFrame, version_col: str = "write_time") -> DataFram
 
 def write_index_table(df: DataFrame, path: str, partition_col: str = "index_name") -> None:
     """Write documents to a table partitioned by index, replacing only the partitions the
-    DataFrame holds; rewriting the same rows leaves the table unchanged."""
+    DataFrame holds; rewriting the same rows leaves the table unchanged.
+
+    Rows are rebalanced by index before the write: each index's rows gather in few tasks
+    (few files per index), while adaptive execution splits an index larger than the
+    advisory partition size over several tasks, so one busy day never lands in one task.
+    """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
     finally:
         if previous is not None:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
