@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
-from eventweave.functions.nested import find_nested, lookup_paths as schema_lookup_paths, record_to_json
+from eventweave.functions.nested import find_nested, record_to_json
 from eventweave.functions.timeutil import truncate_ms
 from eventweave.operators.messages import is_start
 from eventweave.params import DEFAULT, FlowParams
@@ -331,5 +331,3 @@ def unified_payload_schema(spark: SparkSession, base_dir: str) -> DataFrame:
                       (F.col("_declared_null") | (F.col("n_schemas") < total)).alias("nullable"),
                       (F.size("types") > 1).alias("conflict"))
 
-
-__all__ = ["schema_lookup_paths"]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eventweave.functions.nested import record_to_map
 from eventweave.operators.documents import DOCUMENT_COLUMNS
 from eventweave.params import DEFAULT, FlowParams
-from eventweave.plans.correlation import backfill_documents, messages_of, reindex_day_df
+from eventweave.plans.correlation import backfill_documents, messages_of
 from eventweave.plans.events import deduplicated_events
 from eventweave.plans.index import flushed_index, kept_sessions
 from eventweave.sinks.index_table import write_index_table

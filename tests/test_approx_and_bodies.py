@@ -81,7 +81,6 @@ def test_send_bulk_from_executors(spark, sf001, tmp_path):
     out = str(tmp_path)
 
     def make_sender():
-        import json as _json
         import uuid as _uuid
 
         def send(payload):

@@ -6,7 +6,6 @@ import struct
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from eventweave.plans.ingest import decoded_messages, rejects, typed_events
 from eventweave.sources.avro import DatumError, decode_datum

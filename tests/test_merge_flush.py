@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from eventweave.operators.sessions import merge_ordered
 from eventweave.plans.index import flushed_index, kept_sessions
 from eventweave.sinks.index_table import upsert
