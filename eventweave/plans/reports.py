@@ -18,7 +18,9 @@ def top_correlation_keys(spark: SparkSession, base_dir: str, params: FlowParams
     pairs = correlate(messages, params).groupBy("id").agg(F.count(F.lit(1)).alias("n_pairs"))
     # Top-k keeps k rows per task before the final merge; only k rows meet in one place.
     top = pairs.orderBy(F.col("n_pairs").desc(), F.col("id").asc()).limit(k)
-    starts = messages.where(F.col("is_start")).groupBy("id").agg(F.count(F.lit(1)).alias("n_starts"))
+    # The top list holds exactly k rows, so it is broadcast to keep only its starts.
+    starts = messages.where(F.col("is_start")).join(F.broadcast(top.select("id")), "id", "left_semi")
+    starts = starts.groupBy("id").agg(F.count(F.lit(1)).alias("n_starts"))
     ranked = top.join(starts, "id", "left").withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("n_pairs").desc(), F.col("id").asc())))
     return ranked.select(F.col("rank").cast("int"), "id", "n_pairs",
@@ -61,7 +63,9 @@ def unmatched_events(spark: SparkSession, base_dir: str, params: FlowParams = DE
     unmatched = others.join(matched, ["partition", "offset"], "left_anti").groupBy("id").agg(
         F.count(F.lit(1)).alias("n_unmatched"), F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"))
-    starts = messages.where(F.col("is_start")).groupBy("id").agg(F.count(F.lit(1)).alias("n_starts"))
+    # The top list holds exactly k rows, so it is broadcast to keep only its starts.
+    starts = messages.where(F.col("is_start")).join(F.broadcast(top.select("id")), "id", "left_semi")
+    starts = starts.groupBy("id").agg(F.count(F.lit(1)).alias("n_starts"))
     out = unmatched.join(starts, "id", "left")
     return out.select("id", "n_unmatched", "first_time", "last_time",
                       F.coalesce(F.col("n_starts"), F.lit(0)).alias("n_starts"))
