@@ -270,17 +270,32 @@ def live_documents(messages: DataFrame, writer_schemas: DataFrame, run: StreamRu
     """The always-on service: decode the topic, correlate with the window join and write
     documents to indices named by the wall-clock date at write time.
 
-    The write time is taken in the streaming plan, not in the sink, so a batch retried
-    after midnight keeps its index.
+    The join reads the decoded stream on three branches (start writes and both join
+    sides), and a stream decodes each branch's read again. Where decoding dominates, run
+    it once instead: ``stream_ingest`` writes the typed events, and ``live_correlate``
+    runs over a file stream of that table.
     """
-    from eventweave.functions.timeutil import index_name, truncate_ms
-    from eventweave.operators.messages import is_start
     from eventweave.plans.ingest import decoded_messages, typed_events
     from eventweave.sources.avro import Registry
 
     registry = Registry.from_table(writer_schemas)
     decoded = decoded_messages(messages.withColumnRenamed("timestamp", "timestamp_msg"), writer_schemas, registry)
-    events = typed_events(decoded).select(
+    return live_correlate(typed_events(decoded), run, params, processing_time)
+
+
+def live_correlate(typed: DataFrame, run: StreamRun, params: FlowParams = DEFAULT,
+                   processing_time: str | None = None) -> StreamRun:
+    """The correlation half of the live service over a stream of typed events (the
+    columns ``stream_ingest`` writes). Repeated deliveries only repeat writes, which the
+    last-write-wins reader absorbs.
+
+    The write time is taken in the streaming plan, not in the sink, so a batch retried
+    after midnight keeps its index.
+    """
+    from eventweave.functions.timeutil import index_name, truncate_ms
+    from eventweave.operators.messages import is_start
+
+    events = typed.select(
         "partition", "offset", truncate_ms(F.col("event_time")).alias("event_time"), F.col("bpiId").alias("id"),
         "name", F.col("timestamp").alias("payload_ts"))
     events = events.withColumn("is_start", is_start(F.col("id"), F.col("name"), params))

@@ -194,3 +194,29 @@ def test_live_service_names_indices_by_write_date(spark, odd, tmp_path):
     assert {d.index_name for d in docs} <= {f"aggregated-info{day.isoformat()}" for day in (before, after)}
     batch_ids = {r.id for r in ingest.ingest_and_correlate(spark, odd).select("id").distinct().collect()}
     assert {d.id for d in docs} == batch_ids
+
+
+def test_live_service_in_two_hops(spark, odd, tmp_path):
+    """Decoding once into the typed table and correlating from a stream of that table
+    documents the same process instances as the one-query service."""
+    import datetime as dt
+
+    from eventweave.plans import ingest
+    from eventweave.sources.tables import read_table
+
+    staged, parts = _topic_files(spark, odd, str(tmp_path / "topic"))
+    src = str(tmp_path / "src")
+    for i, part in enumerate(parts):
+        _copy_part(staged, part, src, 1_000 + i)
+    decoded = flow.StreamRun(str(tmp_path / "typed"), str(tmp_path / "cp_typed"))
+    flow.stream_ingest(_messages_stream(spark, src), read_table(spark, odd, "writer_schemas"), decoded)
+    typed_dir = os.path.join(decoded.output, "events")
+    typed = spark.readStream.schema(spark.read.parquet(typed_dir).schema).parquet(typed_dir)
+    run = flow.StreamRun(str(tmp_path / "out"), str(tmp_path / "cp"))
+    before = dt.datetime.now(dt.timezone.utc).date()
+    flow.live_correlate(typed, run)
+    after = dt.datetime.now(dt.timezone.utc).date()
+    docs = flow.read_live_documents(spark, run.output).collect()
+    assert {d.index_name for d in docs} <= {f"aggregated-info{day.isoformat()}" for day in (before, after)}
+    batch_ids = {r.id for r in ingest.ingest_and_correlate(spark, odd).select("id").distinct().collect()}
+    assert {d.id for d in docs} == batch_ids
