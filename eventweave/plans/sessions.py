@@ -115,10 +115,11 @@ def session_flush(spark: SparkSession, base_dir: str, params: FlowParams = DEFAU
     columns = ["batch_id", "session_start", "session_end", *payload]
     survivors = last.select("index_name", "id", *[F.col("_w").getField(c).alias(c) for c in columns])
     # Sessions of one (batch_id, id) are more than a gap apart, so the span picks exactly
-    # the events of that session.
+    # the events of that session. Events stream through the join while the few surviving
+    # sessions of a key are the side held per key, also for a hot id.
     events = passes.select(F.col("batch_id").alias("_b"), F.col("id").alias("_id"), pos.alias("_pos"))
-    members = survivors.join(
-        events, (F.col("batch_id") == F.col("_b")) & (F.col("id") == F.col("_id"))
+    members = events.join(
+        survivors, (F.col("batch_id") == F.col("_b")) & (F.col("id") == F.col("_id"))
         & F.col("_pos.event_time").between(F.col("session_start"), F.col("session_end")), "inner")
     listed = members.groupBy("index_name", "id", *columns).agg(F.array_sort(F.collect_list("_pos")).alias("_events"))
     return listed.select(
