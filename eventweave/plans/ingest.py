@@ -188,16 +188,8 @@ def rejects(decoded: DataFrame) -> DataFrame:
     return bad.select("partition", "offset", "value", F.col("status").alias("reason"))
 
 
-def _decoded(spark: SparkSession, base_dir: str, with_copies: bool = False) -> DataFrame:
-    raw = _messages(spark, base_dir).withColumnRenamed("timestamp", "timestamp_msg")
-    if with_copies:
-        counts = raw.groupBy(*MESSAGE_KEY).agg(F.count(F.lit(1)).alias("n_rows"),
-                                                F.first(F.struct(*[c for c in raw.columns if c not in MESSAGE_KEY]))
-                                                .alias("_m"))
-        raw = counts.select(*MESSAGE_KEY, "n_rows", *[F.col("_m").getField(c).alias(c)
-                                                       for c in raw.columns if c not in MESSAGE_KEY])
-    else:
-        raw = raw.dropDuplicates(MESSAGE_KEY)
+def _decoded(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = _messages(spark, base_dir).withColumnRenamed("timestamp", "timestamp_msg").dropDuplicates(MESSAGE_KEY)
     return decoded_messages(raw, read_table(spark, base_dir, "writer_schemas"))
 
 
@@ -206,18 +198,34 @@ def ingest_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed_events(_decoded(spark, base_dir))
 
 
+def message_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per message (topic, partition, offset): its rows and its ingest outcome with the
+    header fields (status, schema_id, subject, version, timestamp_msg).
+
+    Each row is decoded where it is read, so only these narrow columns cross the shuffle
+    that gathers a message's copies, never the message values. Copies are identical rows,
+    so any one's outcome stands for the message.
+    """
+    raw = _messages(spark, base_dir).withColumnRenamed("timestamp", "timestamp_msg")
+    decoded = decoded_messages(raw, read_table(spark, base_dir, "writer_schemas"))
+    fields = ["status", "schema_id", "subject", "version", "timestamp_msg"]
+    per_message = decoded.groupBy(*MESSAGE_KEY).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.any_value(F.struct(*fields)).alias("_m"))
+    return per_message.select(*MESSAGE_KEY, "n_rows", *[F.col("_m").getField(c).alias(c) for c in fields])
+
+
 def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages and rows per ingest outcome: ok or the first reason for rejection."""
-    decoded = _decoded(spark, base_dir, with_copies=True)
-    return decoded.groupBy(F.coalesce(F.col("status"), F.lit("ok")).alias("reason")).agg(
+    outcomes = message_outcomes(spark, base_dir)
+    return outcomes.groupBy(F.coalesce(F.col("status"), F.lit("ok")).alias("reason")).agg(
         F.count(F.lit(1)).alias("n_messages"), F.sum("n_rows").alias("n_rows"))
 
 
 def schema_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Traffic per schema id found in message headers, and how much of it fails."""
-    decoded = _decoded(spark, base_dir).where(F.col("schema_id").isNotNull())
+    outcomes = message_outcomes(spark, base_dir).where(F.col("schema_id").isNotNull())
     failed = F.col("status").isin("unknown_schema", "bad_datum", "id_not_text")
-    return decoded.groupBy("schema_id").agg(
+    return outcomes.groupBy("schema_id").agg(
         F.first("subject", ignorenulls=True).alias("subject"), F.first("version", ignorenulls=True).alias("version"),
         F.count(F.lit(1)).alias("n_messages"), F.min("timestamp_msg").alias("first_time"),
         F.max("timestamp_msg").alias("last_time"), F.count_if(failed).alias("n_failed"))
