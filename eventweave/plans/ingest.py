@@ -96,12 +96,17 @@ def framed(messages: DataFrame, writer_schemas: DataFrame) -> DataFrame:
 
 
 def resolve_schemas(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each message's writer schema from its header, joined to the registry."""
-    out = framed(distinct_messages(_messages(spark, base_dir)), read_table(spark, base_dir, "writer_schemas"))
+    """Each message's writer schema from its header, joined to the registry.
+
+    Headers are read on every row, before repeated deliveries are removed, so the shuffle
+    that removes them carries the few resolved columns and not the message values.
+    """
+    out = framed(_messages(spark, base_dir), read_table(spark, base_dir, "writer_schemas"))
     ok = F.col("status").isNull()
-    return out.select("partition", "offset", F.coalesce(F.col("status"), F.lit("ok")).alias("status"),
-                      "schema_id", F.when(ok, F.col("subject")).alias("subject"),
-                      F.when(ok, F.col("version")).alias("version"))
+    resolved = out.select(*MESSAGE_KEY, F.coalesce(F.col("status"), F.lit("ok")).alias("status"),
+                          "schema_id", F.when(ok, F.col("subject")).alias("subject"),
+                          F.when(ok, F.col("version")).alias("version"))
+    return distinct_messages(resolved).select("partition", "offset", "status", "schema_id", "subject", "version")
 
 
 def _text_leaf(dtype) -> bool:
