@@ -56,8 +56,10 @@ def slices(texts: Sequence[bytes], limit: int = SLICE_BYTES) -> Iterator[tuple[i
         yield start, len(texts)
 
 
-def word_hashes(texts: Sequence[bytes], separators: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, A-Z taken as a-z, and the number of words of each text."""
+def word_hashes(texts: Sequence[bytes], separators: np.ndarray = SPACE,
+                head: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of all words, A-Z taken as a-z: their hashes, the hashes of their first ``head``
+    bytes (of the whole word if None), and the number of words of each text."""
     raw = np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)
     word = np.concatenate([[False], ~separators[raw]])
     edges = np.flatnonzero(word[1:] != word[:-1])
@@ -66,5 +68,6 @@ def word_hashes(texts: Sequence[bytes], separators: np.ndarray = SPACE) -> tuple
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[_LOWER[raw]] * power[:len(raw)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
+    heads = hashes if head is None else mix((sums[np.minimum(ends, starts + head)] - sums[starts]) * inverse[starts])
     text_ends = np.cumsum([len(text) + 1 for text in texts])
-    return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
+    return hashes, heads, np.diff(np.searchsorted(starts, text_ends), prepend=0)
