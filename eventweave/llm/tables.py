@@ -27,15 +27,19 @@ def word_count(text: str = "text") -> Column:
     return F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("long")
 
 
+def scratch_dir(spark: SparkSession, job: str) -> str:
+    """A new folder in the shared folder, for files that go when the session ends."""
+    path = run_dir(spark, job)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(jvm_path)
+    return path
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write an intermediate result to the shared folder and read it back.
 
-    Cuts lineage so that a lost executor costs a reread, not a recomputation. The files go
-    when the session ends.
+    Cuts lineage so that a lost executor costs a reread, not a recomputation.
     """
-    spark = df.sparkSession
-    path = run_dir(spark, job)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(jvm_path)
+    path = scratch_dir(df.sparkSession, job)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
