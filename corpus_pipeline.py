@@ -1,2 +1,55 @@
-"""Placeholder."""
-STAGES = []
+"""Prepare a text corpus for training: classify, deduplicate, mix and tokenize.
+
+Each stage takes the documents its predecessor kept, as written to and reread from
+Parquet, so a lost stage is rerun from the last table on disk. All stages but the last
+return the columns of ``documents``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from eventweave.llm import byte_bpe, exact_dedup, mixing, ngram_join, quality_classifier
+from eventweave.llm.tables import documents, stored
+
+
+def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that the quality classifier rejects."""
+    return quality_classifier.keep_good(spark, docs, sf_dir)
+
+
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one of all documents with equal texts; the later half arrives as a new batch."""
+    return exact_dedup.deduplicate(docs, exact_dedup.earlier_half(docs))
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one of each group of documents that share 80% of their 5-word shingles."""
+    return ngram_join.keep_distinct(docs)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat or leave out documents until the sources' words meet their target weights."""
+    return mixing.mix_documents(docs)
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Add the token ids of each text."""
+    return byte_bpe.encode(docs)
+
+
+STAGES = [
+    ("quality classifier", drop_low_quality),
+    ("exact dedup", drop_exact_copies),
+    ("near dedup", drop_near_copies),
+    ("source mixing", mix_sources),
+    ("tokenization", tokenize),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the ``documents`` table of a folder."""
+    docs = documents(spark, sf_dir)
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir), "pipeline-" + name.replace(" ", "-"))
+    return docs
