@@ -54,7 +54,7 @@ def kept_bits(total_bytes: int) -> int:
     return min(64, total_bytes.bit_length() + 6)
 
 
-def _range_of(values: np.ndarray, ranges: int) -> np.ndarray:
+def range_of(values: np.ndarray, ranges: int) -> np.ndarray:
     return ((values >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
 
@@ -70,7 +70,7 @@ def counts_over_blocks(blocks: DataFrame, values_of: Callable[[pa.Table], tuple[
 
     def ask(table: pa.Table) -> pa.Table:
         values, seen = values_of(table)
-        cuts = np.searchsorted(_range_of(values, ranges), np.arange(ranges + 1))
+        cuts = np.searchsorted(range_of(values, ranges), np.arange(ranges + 1))
         rows = []
         for i in range(ranges):
             if cuts[i] < cuts[i + 1]:
