@@ -163,3 +163,17 @@ def backfill_index_table(spark: SparkSession, base_dir: str, params: FlowParams
     from eventweave.session import run_dir
 
     return run_backfill(spark, base_dir, run_dir(spark, "backfill_index_table"), params)
+
+
+def correlate_increment(spark: SparkSession, base_dir: str, cutoff: str = "2026-02-16T12:00:00Z",
+                        params: FlowParams = DEFAULT) -> DataFrame:
+    """The documents that events read from ``cutoff`` on add to the daily indices or replace
+    there, late events for old days included."""
+    events = read_table(spark, base_dir, "process_events")
+    earlier = events.where(F.col("arrival_time") < F.to_timestamp(F.lit(cutoff)))
+    winner = F.struct("phase", "event_partition", "event_offset", "start_partition", "start_offset")
+    before = backfill_documents(message_table(earlier, params), params).select("index_name", "id", winner.alias("_before"))
+    after = backfill_documents(message_table(events, params), params).select(*DOCUMENT_COLUMNS)
+    change = F.when(F.col("_before").isNull(), "new").when(~winner.eqNullSafe(F.col("_before")), "replaced")
+    return (after.join(before, ["index_name", "id"], "left").withColumn("change", change)
+            .where(F.col("change").isNotNull()).select(*DOCUMENT_COLUMNS, "change"))

@@ -3,7 +3,7 @@ data-quality reports over the decoded event table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventweave.functions.nested import normalize, record_to_map
@@ -166,3 +166,32 @@ def key_skew_report(spark: SparkSession, base_dir: str, params: FlowParams = DEF
         F.count(F.lit(1)).alias("n_messages"), F.count_if("is_start").alias("n_starts"))
     out = per_id.withColumn("share", F.col("n_messages") / total)
     return out.where(F.col("n_messages") >= total * F.lit(min_share))
+
+
+def step_transitions_df(messages: DataFrame) -> DataFrame:
+    """From one row per message: how often, in how many processes and how fast one step
+    follows another.
+
+    A process's messages are ordered within each hour, and the hours are then linked by
+    their last and first messages, so a process with very many events has no task of its own.
+    """
+    step = F.struct("event_time", "partition", "offset", "name")
+    keyed = messages.where(F.col("id").isNotNull()).select("id", F.date_trunc("hour", "event_time").alias("hour"), step.alias("to"))
+    in_hour = Window.partitionBy("id", "hour").orderBy("to.event_time", "to.partition", "to.offset")
+    within = keyed.withColumn("from", F.lag("to").over(in_hour)).where(F.col("from").isNotNull()).select("id", "from", "to")
+    hours = keyed.groupBy("id", "hour").agg(F.min("to").alias("to"), F.max("to").alias("last"))
+    between = hours.withColumn("from", F.lag("last").over(Window.partitionBy("id").orderBy("hour"))).where(
+        F.col("from").isNotNull()).select("id", "from", "to")
+    gap = F.unix_millis("to.event_time") - F.unix_millis("from.event_time")
+    moves = within.unionByName(between).select("id", F.col("from.name").alias("from_name"), F.col("to.name").alias("to_name"),
+                                               gap.alias("gap"))
+    by_id = moves.groupBy("from_name", "to_name", "id").agg(F.count("*").alias("n"), F.sum("gap").alias("total"),
+                                                            F.max("gap").alias("longest"))
+    return by_id.groupBy("from_name", "to_name").agg(
+        F.sum("n").alias("n_transitions"), F.count("*").alias("n_ids"),
+        (F.sum("total") / F.sum("n")).alias("mean_gap_ms"), F.max("longest").alias("max_gap_ms"))
+
+
+def step_transitions(spark: SparkSession, base_dir: str, params: FlowParams = DEFAULT) -> DataFrame:
+    """How processes move from step to step."""
+    return step_transitions_df(message_table(read_table(spark, base_dir, "process_events"), params))

@@ -82,3 +82,44 @@ def flush_buffer_to_index(spark: SparkSession, base_dir: str, params: FlowParams
     """What readers see after every buffered pass is flushed under the ledger."""
     kept = kept_sessions(read_table(spark, base_dir, "session_buffer"), read_table(spark, base_dir, "processed_keys"))
     return flushed_index(kept, params)
+
+
+FLUSH_ORDER = ["batch_id", "session_end", "session_start"]
+FLUSHED_FIELDS = [*FLUSH_ORDER, "latestUpdateTimestamp", "startEventAdded", "relatedEvents"]
+
+
+def flushed_documents(kept: DataFrame, params: FlowParams = DEFAULT) -> DataFrame:
+    """Buffered sessions as whole documents of their daily index, with the flush order."""
+    return kept.select(index_name(params.index_prefix, F.col("session_end")).alias("index_name"), "id", *FLUSHED_FIELDS)
+
+
+def after_flushes(documents: DataFrame) -> DataFrame:
+    """Per (index_name, id) the whole document of the last flush. Documents stored before
+    any flush have a null ``batch_id`` and stay where no flush wrote their id."""
+    return latest_by_version(documents, ["index_name", "id"], FLUSH_ORDER, FLUSHED_FIELDS)
+
+
+def flush_into_stored_index(spark: SparkSession, base_dir: str, params: FlowParams = DEFAULT) -> DataFrame:
+    """The stored daily indices after flushing the buffered sessions into them: flushed
+    documents replace those with their id, all others stay, each with its event list."""
+    stored = latest_documents_df(read_table(spark, base_dir, "index_writes")).select(
+        "index_name", "id", "latestUpdateTimestamp", "startEventAdded", "relatedEvents")
+    kept = kept_sessions(read_table(spark, base_dir, "session_buffer"), read_table(spark, base_dir, "processed_keys"))
+    both = flushed_documents(kept, params).unionByName(stored, allowMissingColumns=True)
+    return after_flushes(both).select("index_name", "id", "latestUpdateTimestamp", "startEventAdded", "relatedEvents",
+                                      "batch_id")
+
+
+def index_drift(spark: SparkSession, base_dir: str, params: FlowParams = DEFAULT) -> DataFrame:
+    """Documents on which the stored indices and the event history disagree: missing from
+    the indices, unexpected there, or stale (another payload timestamp)."""
+    from eventweave.plans.correlation import correlate_backfill
+
+    expected = correlate_backfill(spark, base_dir, params).select(
+        "index_name", "id", F.col("latestUpdateTimestamp").alias("expected_timestamp"), F.lit(True).alias("_expected"))
+    stored = latest_documents_df(read_table(spark, base_dir, "index_writes")).select(
+        "index_name", "id", F.col("latestUpdateTimestamp").alias("stored_timestamp"), F.lit(True).alias("_stored"))
+    status = (F.when(F.col("_stored").isNull(), "missing").when(F.col("_expected").isNull(), "unexpected")
+              .when(~F.col("expected_timestamp").eqNullSafe(F.col("stored_timestamp")), "stale"))
+    return (expected.join(stored, ["index_name", "id"], "full").withColumn("status", status)
+            .where(F.col("status").isNotNull()).select("index_name", "id", "status", "expected_timestamp", "stored_timestamp"))

@@ -19,7 +19,7 @@ from eventweave.operators.documents import DOCUMENT_COLUMNS
 from eventweave.params import DEFAULT, FlowParams
 from eventweave.plans.correlation import backfill_documents, messages_of
 from eventweave.plans.events import deduplicated_events
-from eventweave.plans.index import flushed_index, kept_sessions
+from eventweave.plans.index import after_flushes, flushed_documents, kept_sessions
 from eventweave.sinks.index_table import write_index_table
 from eventweave.sources.tables import read_table
 
@@ -86,20 +86,26 @@ def run_ingest(spark: SparkSession, base_dir: str, output: str) -> tuple[DataFra
 
 def run_flush(spark: SparkSession, base_dir: str, output: str, params: FlowParams = DEFAULT) -> DataFrame:
     """Flush all buffered passes into the index table, skipping keys the ledger marks,
-    then add a mark for every written (batch_id, id). A rerun writes nothing twice:
-    the sessions it would write are marked already."""
+    then add a mark for every written (batch_id, id); returns the index as readers see it.
+
+    Documents are appended with their flush order and readers keep the last one of each
+    id, so a flush never touches what earlier ones stored. A rerun writes nothing twice:
+    its sessions are marked. One that failed before marking writes the same documents
+    again, which readers reduce.
+    """
     from eventweave.session import checkpoint_df
     from eventweave.streaming.sinks import path_exists
 
-    ledger_path = os.path.join(output, "ledger")
+    ledger_path, index_path = os.path.join(output, "ledger"), os.path.join(output, "index")
     ledger = read_table(spark, base_dir, "processed_keys")
     if path_exists(spark, ledger_path):
         ledger = ledger.unionByName(spark.read.parquet(ledger_path))
     kept = checkpoint_df(spark, kept_sessions(read_table(spark, base_dir, "session_buffer"), ledger))
-    write_index_table(flushed_index(kept, params), os.path.join(output, "index"))
+    documents = flushed_documents(kept, params)
+    documents.write.mode("append").partitionBy("index_name").parquet(index_path)
     marks = kept.select("batch_id", "id").distinct().withColumn("marked_at", F.current_timestamp())
     marks.write.mode("append").parquet(ledger_path)
-    return spark.read.parquet(os.path.join(output, "index"))
+    return after_flushes(spark.read.schema(documents.schema).parquet(index_path))
 
 
 def run_audit(spark: SparkSession, base_dir: str, output: str) -> int:

@@ -117,9 +117,12 @@ def bulk_actions(rows: Iterable, op_type: str = "index") -> str:
     return "\n".join(lines) + "\n"
 
 
-def check_bulk_response(response: dict) -> int:
+def check_bulk_response(response: dict, sent: int | None = None) -> int:
     """Count the items of a bulk response; version conflicts mean a newer document is
-    already stored and count as success; any other failed item raises."""
+    already stored and count as success; any other failed item raises, and so does a
+    response that doesn't answer for all ``sent`` documents."""
+    if sent is not None and len(response.get("items", [])) != sent:
+        raise RuntimeError(f"bulk response answers for {len(response.get('items', []))} of {sent} documents")
     failures = []
     for item in response.get("items", []):
         result = next(iter(item.values()))
@@ -148,9 +151,9 @@ def send_bulk(bodies: DataFrame, make_sender: Callable[[], BulkSender], batch_si
         for row in rows:
             chunk.append(row)
             if len(chunk) >= batch_size:
-                check_bulk_response(sender(bulk_actions(chunk)))
+                check_bulk_response(sender(bulk_actions(chunk)), len(chunk))
                 chunk = []
         if chunk:
-            check_bulk_response(sender(bulk_actions(chunk)))
+            check_bulk_response(sender(bulk_actions(chunk)), len(chunk))
 
     bodies.select("index_name", "id", "version", "body").foreachPartition(send_partition)

@@ -50,19 +50,29 @@ class StreamRun:
 
     output: str
     checkpoint: str
-    dropped_late_rows: int = 0
-    #: The last query started for this run; a query with a processing-time trigger keeps
-    #: running until ``query.stop()``.
-    query: StreamingQuery | None = None
-    #: Totals of the last finished query (see ``streaming.sinks.progress_summary``).
-    progress: dict = field(default_factory=dict)
+    #: The queries started for this run; one with a processing-time trigger keeps running
+    #: until its ``stop()``.
+    queries: list[StreamingQuery] = field(default_factory=list)
+    spark: SparkSession | None = None
+
+    @property
+    def query(self) -> StreamingQuery:
+        return self.queries[-1]
+
+    @property
+    def progress(self) -> dict:
+        """Totals of the last query so far (see ``streaming.sinks.progress_summary``)."""
+        return progress_summary(self.spark, self.query)
+
+    @property
+    def dropped_late_rows(self) -> int:
+        """Rows dropped as too late by all queries of this run."""
+        return sum(progress_summary(self.spark, query)["dropped_late_rows"] for query in self.queries)
 
     def record(self, query: StreamingQuery) -> StreamingQuery:
-        """Keep the query and, once it has finished, its progress totals."""
-        self.query = query
-        if not query.isActive:
-            self.progress = progress_summary(query)
-            self.dropped_late_rows += self.progress["dropped_late_rows"]
+        """Keep a started query."""
+        self.spark = SparkSession.active()
+        self.queries.append(query)
         return query
 
 
@@ -207,7 +217,7 @@ def flush_sessions_batch(batch: DataFrame, batch_id: int, output: str, params: F
     from eventweave.operators.sessions import sessionize
 
     spark = batch.sparkSession
-    keyed = batch.where(F.col("id").isNotNull())
+    keyed = batch.where(F.col("id").isNotNull()).dropDuplicates(["partition", "offset"])
     measures = {
         "n_events": (F.count(F.lit(1)), "sum"),
         "n_starts": (F.count_if("is_start"), "sum"),

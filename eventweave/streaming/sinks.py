@@ -9,10 +9,13 @@ can never replace a newer document.
 from __future__ import annotations
 
 import os
+import threading
+from collections import defaultdict
 from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -52,6 +55,7 @@ def run_available(df: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame,
     Either ``batch_fn`` (a foreachBatch function) or ``sink_path`` (an append-only
     Parquet sink with exactly-once commits) receives the rows.
     """
+    _listener(df.sparkSession)
     writer = df.writeStream.option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
@@ -66,32 +70,69 @@ def run_available(df: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame,
     return query
 
 
-def progress_summary(query: StreamingQuery) -> dict:
-    """Totals over the query's recent batches (Spark keeps the last
-    ``spark.sql.streaming.numRecentProgressUpdates`` of them, 100 by default): batches,
-    rows read, seconds spent in triggers, rows read per busy second, the largest state
-    held by its stateful operators after a batch, and rows dropped as too late.
+@dataclass
+class _Totals:
+    """What one run of a query has reported so far."""
+
+    batches: int = 0
+    rows_read: int = 0
+    busy_ms: int = 0
+    peak_state_rows: int = 0
+    dropped_late_rows: int = 0
+    ended: threading.Event = field(default_factory=threading.Event)
+
+
+class _ProgressListener(StreamingQueryListener):
+    """Adds up every batch's progress by query run; Spark itself keeps only the last ones."""
+
+    def __init__(self) -> None:
+        self.runs: dict[str, _Totals] = defaultdict(_Totals)
+
+    def onQueryStarted(self, event) -> None:
+        self.runs[str(event.runId)]
+
+    def onQueryProgress(self, event) -> None:
+        progress, totals = event.progress, self.runs[str(event.progress.runId)]
+        totals.batches += 1
+        totals.rows_read += progress.numInputRows
+        totals.busy_ms += progress.durationMs.get("triggerExecution", 0)
+        totals.peak_state_rows = max(totals.peak_state_rows, sum(op.numRowsTotal for op in progress.stateOperators))
+        totals.dropped_late_rows += sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.runs[str(event.runId)].ended.set()
+
+
+_LISTENER = "_eventweave_progress"
+
+
+def _listener(spark: SparkSession) -> _ProgressListener:
+    """The session's progress listener, added on first use."""
+    if not hasattr(spark, _LISTENER):
+        listener = _ProgressListener()
+        spark.streams.addListener(listener)
+        setattr(spark, _LISTENER, listener)
+    return getattr(spark, _LISTENER)
+
+
+def progress_summary(spark: SparkSession, query: StreamingQuery) -> dict:
+    """Totals over all batches of a query so far: batches, rows read, seconds spent in
+    triggers, rows read per busy second, the largest state held by its stateful operators
+    after a batch, and rows dropped as too late.
 
     Rows read count once per scan: a source both sides of a stream join read counts twice.
     """
-    batches = list(query.recentProgress)
-    rows = sum(int(p.get("numInputRows", 0) or 0) for p in batches)
-    busy_ms = sum(int((p.get("durationMs") or {}).get("triggerExecution", 0) or 0) for p in batches)
-    state = [sum(int(op.get("numRowsTotal", 0) or 0) for op in (p.get("stateOperators") or [])) for p in batches]
+    totals = _listener(spark).runs[str(query.runId)]
+    if not query.isActive:
+        totals.ended.wait(60)  # events arrive shortly after the query has ended
     return {
-        "batches": len(batches),
-        "rows_read": rows,
-        "busy_seconds": round(busy_ms / 1000.0, 3),
-        "rows_per_second": round(rows * 1000.0 / busy_ms, 1) if busy_ms else 0.0,
-        "peak_state_rows": max(state, default=0),
-        "dropped_late_rows": dropped_by_watermark(query),
+        "batches": totals.batches,
+        "rows_read": totals.rows_read,
+        "busy_seconds": round(totals.busy_ms / 1000.0, 3),
+        "rows_per_second": round(totals.rows_read * 1000.0 / totals.busy_ms, 1) if totals.busy_ms else 0.0,
+        "peak_state_rows": totals.peak_state_rows,
+        "dropped_late_rows": totals.dropped_late_rows,
     }
-
-
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as too late, over all its batches."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) or []:
-            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return total
