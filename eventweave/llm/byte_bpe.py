@@ -16,7 +16,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +26,7 @@ from eventweave.llm.pieces import PieceEncoder
 from eventweave.llm.tables import documents
 from eventweave.session import ship_package
 
-#: How the vocabulary's texts were split before bytes were merged.
-SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: Splits whose joined tokens a worker remembers; beyond that it starts afresh.
-REMEMBERED = 600_000
 #: Documents encoded at a time within an Arrow batch.
 SLICE = 256
 
@@ -49,8 +44,7 @@ class ByteBpe:
         self.by_number: list[bytes] = [b""] * len(ranks)
         for token, number in zip(ranks, self.index.numbers(_hash(list(ranks)))):
             self.by_number[number] = token
-        self.known: dict[bytes, bytes] = {}
-        self.pieces = PieceEncoder(self.encode_pieces)
+        self.encoder = PieceEncoder(self.encode_splits)
         # All tokens' bytes in the order of their ranks, and where each one starts.
         tokens = dict(sorted((rank, token) for token, rank in ranks.items()))
         lengths = np.zeros(max(tokens, default=-1) + 1, dtype=np.int64)
@@ -63,16 +57,14 @@ class ByteBpe:
         with open(path, "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
-    def encode_pieces(self, pieces: Sequence[str]) -> list[bytes]:
-        splits = [[part.encode() for part in SPLIT.findall(piece)] for piece in pieces]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        missing = list(set().union(*splits).difference(self.known))
-        for part, number in zip(missing, self.index.numbers(_hash(missing)).tolist()):
+    def encode_splits(self, splits: Sequence[str]) -> list[bytes]:
+        parts = [split.encode() for split in splits]
+        out = []
+        for part, number in zip(parts, self.index.numbers(_hash(parts)).tolist()):
             whole = number >= 0 and self.by_number[number] == part
             ids = [self.ranks[part]] if whole else self.merge(part)
-            self.known[part] = struct.pack(f"<{len(ids)}I", *ids)
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in splits]
+            out.append(struct.pack(f"<{len(ids)}I", *ids))
+        return out
 
     def merge(self, part: bytes) -> list[int]:
         """Ranks of the tokens that repeated joining of the best pair leaves."""
@@ -130,7 +122,7 @@ def encode(docs: DataFrame, text: str = "text", ids: str = "ids", path: str | No
     path, docs = path or ranks_path(), docs.drop(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = vocabulary(path).pieces
+        encoder = vocabulary(path).encoder
         for batch in batches:
             for start in range(0, len(batch), SLICE):
                 part = batch.slice(start, SLICE)

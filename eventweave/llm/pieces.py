@@ -1,8 +1,9 @@
 """Encode texts piece by piece, each distinct piece once.
 
-Byte-level tokenizers split a text before they merge bytes, and a single space followed by
-anything but white space always starts a new split. So a text may be cut there, and the
-token ids of equal pieces are equal.
+Byte-level tokenizers split a text by a pattern before they merge bytes, so equal splits
+have equal token ids wherever they stand. A single space followed by anything but white
+space always starts a new split. So a text can be cut there quickly, and only pieces not
+seen before are split by the pattern.
 """
 
 from __future__ import annotations
@@ -11,31 +12,44 @@ from collections.abc import Callable, Sequence
 
 import regex
 
+#: How the vocabulary's texts were split before bytes were merged.
+SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 _SPACE_RUN = regex.compile(r" \s")
 _CUT = regex.compile(r" (?=\S)")
 
-#: Pieces remembered by a worker; beyond that it starts afresh, so memory stays bounded.
-REMEMBERED = 200_000
+#: Pieces and splits that a worker remembers; beyond that it starts afresh, so memory stays
+#: bounded.
+PIECES = 100_000
+SPLITS = 400_000
 
 
 class PieceEncoder:
     """Turns texts into token ids (little-endian unsigned 32-bit integers, as bytes).
 
-    ``encode`` gives the ids of a list of pieces. Results are remembered by piece.
+    ``encode`` gives the ids of each of a list of splits.
     """
 
     def __init__(self, encode: Callable[[Sequence[str]], Sequence[bytes]]):
         self.encode = encode
-        self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.splits: dict[str, bytes] = {}
 
     def ids(self, texts: Sequence[str]) -> list[bytes]:
         """Token ids of each text."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
+        if len(self.pieces) > PIECES:
+            self.pieces = {}
         cut = [_CUT.split(text) if _SPACE_RUN.search(text) else text.split(" ") for text in texts]
-        missing = list(set().union(*(pieces[1:] for pieces in cut)).difference(self.known))
-        if missing:
-            self.known.update(zip(missing, self.encode([" " + piece for piece in missing])))
-        firsts = self.encode([pieces[0] for pieces in cut])
-        get = self.known.__getitem__
+        missing = list(set().union(*(pieces[1:] for pieces in cut)).difference(self.pieces))
+        self.pieces.update(zip(missing, self._encode_pieces([" " + piece for piece in missing])))
+        firsts = self._encode_pieces([pieces[0] for pieces in cut])
+        get = self.pieces.__getitem__
         return [first + b"".join(map(get, pieces[1:])) for first, pieces in zip(firsts, cut)]
+
+    def _encode_pieces(self, pieces: Sequence[str]) -> list[bytes]:
+        if len(self.splits) > SPLITS:
+            self.splits = {}
+        splits = [SPLIT.findall(piece) for piece in pieces]
+        missing = list(set().union(*splits).difference(self.splits))
+        if missing:
+            self.splits.update(zip(missing, self.encode(missing)))
+        return [b"".join(map(self.splits.__getitem__, parts)) for parts in splits]

@@ -9,6 +9,7 @@ place and number of its ids. Shards follow each other in ascending key order.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -46,9 +47,9 @@ def piece_encoder(path: str) -> PieceEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
-    def encode(pieces: Sequence[str]) -> list[bytes]:
-        return [np.array(x.ids, dtype="<u4").tobytes()
-                for x in tokenizer.encode_batch_fast(list(pieces), add_special_tokens=False)]
+    def encode(splits: Sequence[str]) -> list[bytes]:
+        encoded = tokenizer.encode_batch_fast(list(splits), add_special_tokens=False)
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (x.ids for x in encoded)]
 
     return PieceEncoder(encode)
 
