@@ -29,8 +29,8 @@ class PieceEncoder:
     ``encode`` gives the ids of each of a list of splits.
     """
 
-    def __init__(self, encode: Callable[[Sequence[str]], Sequence[bytes]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[Sequence[str]], Sequence[bytes]], remembered: int = SPLITS):
+        self.encode, self.remembered = encode, remembered
         self.pieces: dict[str, bytes] = {}
         self.splits: dict[str, bytes] = {}
 
@@ -46,7 +46,7 @@ class PieceEncoder:
         return [first + b"".join(map(get, pieces[1:])) for first, pieces in zip(firsts, cut)]
 
     def _encode_pieces(self, pieces: Sequence[str]) -> list[bytes]:
-        if len(self.splits) > SPLITS:
+        if len(self.splits) > self.remembered:
             self.splits = {}
         splits = [SPLIT.findall(piece) for piece in pieces]
         missing = list(set().union(*splits).difference(self.splits))

@@ -30,6 +30,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 #: A shard is closed once it has this many ids.
 SHARD_IDS = 2_000_000
+#: Splits whose ids a worker remembers; sorting and packing shards need memory too.
+REMEMBERED = 150_000
 #: Documents encoded at a time.
 SLICE = 256
 #: Stands for a null key.
@@ -51,7 +53,7 @@ def piece_encoder(path: str) -> PieceEncoder:
         encoded = tokenizer.encode_batch_fast(list(splits), add_special_tokens=False)
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in (x.ids for x in encoded)]
 
-    return PieceEncoder(encode)
+    return PieceEncoder(encode, REMEMBERED)
 
 
 def index_keys(keys: np.ndarray) -> np.ndarray:
