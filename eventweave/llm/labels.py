@@ -26,5 +26,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, key: str = "
     chosen = usable.filter("_label = 0").orderBy(order).limit(per_class).unionByName(
         usable.filter("_label = 1").orderBy(order).limit(per_class))
     # At most twice per_class short rows.
-    rows = docs.select(key, text).join(F.broadcast(chosen), key).orderBy(order)
+    # Ordered anew: the classes' first keys end at different hashes, and would not mix.
+    rows = docs.select(key, text).join(F.broadcast(chosen), key).orderBy(F.xxhash64(key, F.lit("mixed")))
     return [((row[text] or "").encode(), row["_label"]) for row in rows.collect()]

@@ -58,12 +58,21 @@ def differences(texts: Sequence[bytes], compressors: list[zstandard.ZstdCompress
 
 
 def logistic_fit(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2, steps: int = 50) -> tuple[float, float]:
-    """Slope and intercept of a logistic curve, by Newton's method."""
+    """Slope and intercept of a logistic curve, by Newton's method with steps that are
+    halved until they help; classes that don't overlap would let full steps run away."""
     design, w = np.stack([x, np.ones_like(x)], axis=1), np.zeros(2)
+
+    def loss(w: np.ndarray) -> float:
+        z = design @ w
+        return float(np.logaddexp(0, z).sum() - y @ z + penalty / 2 * w @ w)
+
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
         hessian = (design * (p * (1 - p))[:, None]).T @ design + penalty * np.eye(2)
-        w = w - np.linalg.solve(hessian, design.T @ (p - y) + penalty * w)
+        step = np.linalg.solve(hessian, design.T @ (p - y) + penalty * w)
+        while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
+            step /= 2
+        w = w - step
     return float(w[0]), float(w[1])
 
 
