@@ -76,8 +76,12 @@ def logistic_fit(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2, steps: int
     return float(w[0]), float(w[1])
 
 
-def train(sample: Sequence[tuple[bytes, int]]) -> QualityModel:
-    """Fit a model on (text, label) pairs, label 1 for good texts."""
+def train(sample: Sequence[tuple[bytes, int]], good_share: float | None = None) -> QualityModel:
+    """Fit a model on (text, label) pairs, label 1 for good texts.
+
+    ``good_share`` is the share of good texts outside the sample, if it is another there;
+    the curve is shifted to it.
+    """
     cut = int(len(sample) * DICTIONARY_SHARE)
     parts = [[text for text, label in sample[:cut] if label == kind and text] for kind in (1, 0)]
     try:
@@ -88,6 +92,9 @@ def train(sample: Sequence[tuple[bytes, int]]) -> QualityModel:
     rest = sample[cut:]
     x = differences([text for text, _ in rest], model.compressors())
     slope, intercept = logistic_fit(x, np.array([label for _, label in rest], dtype=float))
+    share = sum(label for _, label in rest) / len(rest)
+    if good_share and 0 < share < 1 and good_share < 1:
+        intercept += float(np.log(good_share / (1 - good_share)) - np.log(share / (1 - share)))
     return QualityModel(good, bad, max(slope, 0.0), intercept)
 
 
@@ -109,7 +116,8 @@ def quality_score(spark: SparkSession, model: QualityModel, text: str = "text")
 
 def fitted_on_labels(spark: SparkSession, docs: DataFrame, sf_dir: str) -> QualityModel:
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return train(labelled_sample(docs, labels, "quality"))
+    good_share = labels.filter(~held_out() & F.col("quality").isin(0, 1)).agg(F.avg("quality")).first()[0]
+    return train(labelled_sample(docs, labels, "quality"), good_share)
 
 
 def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
