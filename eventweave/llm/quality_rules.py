@@ -8,6 +8,8 @@ against one threshold.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,17 +27,24 @@ TRUSTED_TEXTS = 20_000
 THRESHOLD = -0.07
 
 
-def with_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``_words`` and ``_hashes`` (one 64-bit hash per word)."""
-    words = F.filter(F.split(text_or_empty(text), SPACES), lambda w: w != "")
-    return docs.withColumn("_words", words).withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once per row, however often ``body`` uses it and
+    wherever the optimizer moves the expression."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def words_of(text: str) -> Column:
+    return F.filter(F.split(text_or_empty(text), SPACES), lambda w: w != "")
+
 
+def word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
 
-def buckets() -> Column:
+
+def buckets(hashes: Column) -> Column:
     """Buckets of all words and of all pairs of neighbouring words."""
-    singles = F.transform("_hashes", lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
-    pairs = F.transform(F.col("_hashes"), lambda h, i: F.pmod(F.xxhash64(h, F.get("_hashes", i + 1)),
-                                                             F.lit(BUCKETS)).cast("int"))
+    singles = F.transform(hashes, lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
+    pairs = F.transform(hashes, lambda h, i: F.pmod(F.xxhash64(h, F.get(hashes, i + 1)), F.lit(BUCKETS)).cast("int"))
     return F.concat(singles, pairs)
 
 
@@ -47,8 +56,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: s
     """
     chosen = (trusted.select(key).distinct().orderBy(F.xxhash64(key)).limit(TRUSTED_TEXTS)
               .withColumn("_trusted", F.lit(1)))
-    grams = (with_words(docs.select(key, text).join(F.broadcast(chosen), key, "left"), text)
-             .select("_trusted", F.explode(buckets()).alias("_bucket")))
+    grams = docs.select(key, text).join(F.broadcast(chosen), key, "left").select(
+        "_trusted", F.explode(let(word_hashes(words_of(text)), buckets)).alias("_bucket"))
     counts = grams.groupBy("_bucket").agg(F.count("*").alias("corpus"), F.count("_trusted").alias("target"))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("_bucket"))
     filled = every.join(counts, "_bucket", "left").fillna(0)
@@ -58,26 +67,32 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: s
     return [row.r for row in ratios.orderBy("_bucket").collect()]  # BUCKETS rows
 
 
-def with_repeated_words(docs: DataFrame) -> DataFrame:
-    """Add ``n_repeat_words``: words in 3-word windows that the text holds at least twice.
+def repeated_words(hashes: Column) -> Column:
+    """Number of words in 3-word windows that the text holds at least twice.
 
     Each window becomes one integer, its hash rounded to a multiple of the text's length
     plus its position. Sorted, equal windows are neighbours and still know where they are.
     """
-    n = F.size("_hashes")
-    windows = F.transform(F.slice("_hashes", 1, F.greatest(n - 2, F.lit(0))),
-                          lambda h, i: F.xxhash64(h, F.get("_hashes", i + 1), F.get("_hashes", i + 2)))
-    docs = docs.withColumn("_windows", windows)
-    some = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    keyed = F.transform(F.col("_windows"), lambda h, i: F.shiftright(h, 1) - F.pmod(F.shiftright(h, 1), n) + i)
-    docs = docs.withColumn("_sorted", F.when(some, F.sort_array(keyed)))
-    start = lambda x: x - F.pmod(x, n)
-    near = lambda x, i: F.coalesce(start(F.get("_sorted", i)) == start(x), F.lit(False))
-    repeated = F.filter(F.col("_sorted"), lambda x, i: near(x, i - 1) | near(x, i + 1))
-    docs = docs.withColumn("_places", F.sort_array(F.transform(repeated, lambda x: F.pmod(x, n))))
-    covered = F.transform(F.col("_places"), lambda p, i: F.least(F.lit(3), F.coalesce(F.get("_places", i + 1) - p, F.lit(3))))
-    total = F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x)
-    return docs.withColumn("n_repeat_words", F.coalesce(total, F.lit(0).cast("long"))).drop("_windows", "_sorted", "_places")
+    n = F.size(hashes)
+    all_windows = F.transform(F.slice(hashes, 1, F.greatest(n - 2, F.lit(0))),
+                              lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)))
+
+    def count(windows: Column) -> Column:
+        keyed = F.transform(windows, lambda h, i: F.shiftright(h, 1) - F.pmod(F.shiftright(h, 1), n) + i)
+        some = F.size(F.array_distinct(windows)) < F.size(windows)
+        return F.when(some, let(let(F.sort_array(keyed), places), covered)).otherwise(F.lit(0).cast("long"))
+
+    def places(keys: Column) -> Column:
+        start = lambda key: key - F.pmod(key, n)
+        same = lambda key, i: F.coalesce(start(F.get(keys, i)) == start(key), F.lit(False))
+        repeated = F.filter(keys, lambda key, i: same(key, i - 1) | same(key, i + 1))
+        return F.sort_array(F.transform(repeated, lambda key: F.pmod(key, n)))
+
+    def covered(at: Column) -> Column:
+        new = F.transform(at, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - p, F.lit(3))))
+        return F.aggregate(new, F.lit(0).cast("long"), lambda total, x: total + x)
+
+    return let(all_windows, count)
 
 
 def judge(docs: DataFrame, ratios: list[float], text: str = "text") -> DataFrame:
@@ -87,21 +102,29 @@ def judge(docs: DataFrame, ratios: list[float], text: str = "text") -> DataFrame
     replaced.
     """
     whole = text_or_empty(text)
-    lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
-    judged = with_repeated_words(with_words(docs, text)).withColumns({
-        "n_words": F.size("_words").cast("long"),
-        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-        "n_symbols": (F.length(whole) - F.length(F.translate(whole, SYMBOLS, ""))).cast("long"),
-        "_lines": lines,
-        "_grams": buckets()})
-    score = F.aggregate("_grams", F.lit(0.0), lambda total, b: total + F.get(table, b))
+
+    def mean_ratio(grams: Column) -> Column:
+        total = F.aggregate(grams, F.lit(0.0), lambda total, b: total + F.get(table, b))
+        return F.coalesce(total / F.nullif(F.size(grams), F.lit(0)), F.lit(0.0))
+
+    def measures(words: Column) -> Column:
+        by_hash = let(word_hashes(words), lambda hashes: F.struct(
+            repeated_words(hashes).alias("repeated"), let(buckets(hashes), mean_ratio).alias("llr")))
+        return F.struct(F.size(words).cast("long").alias("n"), F.length(F.array_join(words, "")).cast("long").alias("chars"),
+                        by_hash.alias("by_hash"))
+
+    lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    repeats = let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long"))
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED)
-    return (judged.withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-            .withColumn("llr", F.coalesce(score / F.nullif(F.size("_grams"), F.lit(0)), F.lit(0.0)))
+    return (docs.withColumn("_words", let(words_of(text), measures))
+            .withColumns({"n_words": F.col("_words.n"), "word_chars": F.col("_words.chars"),
+                          "n_symbols": (F.length(whole) - F.length(F.translate(whole, SYMBOLS, ""))).cast("long"),
+                          "n_dup_lines": repeats, "n_repeat_words": F.col("_words.by_hash.repeated"),
+                          "llr": F.col("_words.by_hash.llr")})
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= THRESHOLD))
-            .drop("_words", "_hashes", "_lines", "_grams"))
+            .drop("_words"))
 
 
 def judge_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
