@@ -25,8 +25,8 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 #: Every ASCII character that is neither a letter nor a digit.
 NOT_ALNUM = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
-#: Texts are worked on in slices of about this many bytes, to bound memory.
-SLICE_BYTES = 1 << 20
+#: Texts are worked on in slices of about this many bytes, which stay in the processor's cache.
+SLICE_BYTES = 1 << 17
 
 
 @lru_cache(maxsize=4)

@@ -5,8 +5,9 @@ smaller key. Not every suffix needs sorting to find these strings. In each strin
 short substring with the lowest hash is its anchor, and equal strings have equal anchors
 at equal places, so only the suffixes that start at anchors matter: about one in twenty.
 
-1. Count in how many documents each anchor occurs. Anchors of one document are done.
-2. Every block of documents sorts the suffixes at its other anchors, each followed by the
+1. A string around an anchor holds SIDE more bytes before or behind it. Count in how many
+   documents either occurs; where both are a document's own, the anchor is done.
+2. Every block of documents sorts the suffixes at the other anchors, each followed by the
    text before it. Copies within a block leave only their smallest key. The sorted runs
    travel front-coded, by ranges of anchors.
 3. For each range, the runs are merged by a loser tree that never compares a known common
@@ -17,7 +18,7 @@ at equal places, so only the suffixes that start at anchors matter: about one in
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ LENGTH = 50
 ANCHOR = 16
 #: Anchors that a string has to choose from; also the places an anchor can have in it.
 PLACES = LENGTH - ANCHOR + 1
+#: Bytes next to the anchor, before or behind it, that any string around it holds.
+SIDE = (LENGTH - ANCHOR + 1) // 2
 #: A record: the text from the anchor on, the text before it backwards, and both lengths.
 WIDTH = LENGTH + PLACES - 1 + 2
 
@@ -48,16 +51,19 @@ _LAST = np.iinfo(np.int64).max
 @dataclass
 class Anchors:
     """Anchors of several texts: text number, place in the text, the first and last start of
-    the strings it stands for, and the hash of its bytes."""
+    the strings it stands for, the hash of its bytes, and the hashes of these with SIDE bytes
+    before and behind (0 where the text has fewer)."""
 
     text: np.ndarray
     at: np.ndarray
     first: np.ndarray
     last: np.ndarray
     value: np.ndarray
+    before: np.ndarray
+    behind: np.ndarray
 
     def take(self, which: np.ndarray) -> Anchors:
-        return Anchors(self.text[which], self.at[which], self.first[which], self.last[which], self.value[which])
+        return Anchors(*(getattr(self, field.name)[which] for field in fields(self)))
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -71,8 +77,9 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 def find_anchors(texts: list[bytes]) -> Anchors:
     parts = [_slice_anchors(texts[start:end], start) for start, end in slices(texts)]
-    return Anchors(*(np.concatenate([np.zeros(0, dtype=kind), *(getattr(p, name) for p in parts)])
-                     for name, kind in (("text", int), ("at", int), ("first", int), ("last", int), ("value", np.uint64))))
+    if not parts:
+        parts = [Anchors(*[np.zeros(0, dtype=np.int64)] * 4, *[np.zeros(0, dtype=np.uint64)] * 3)]
+    return Anchors(*(np.concatenate([getattr(part, field.name) for part in parts]) for field in fields(Anchors)))
 
 
 def _slice_anchors(texts: list[bytes], number: int) -> Anchors:
@@ -105,13 +112,24 @@ def _slice_anchors(texts: list[bytes], number: int) -> Anchors:
     at, first = places[index[new]], starts[new]
     last = starts[np.append(new[1:], len(starts)) - 1] if len(new) else first
     text = np.searchsorted(begins, first, side="right") - 1
-    return Anchors(text + number, at - begins[text], first - begins[text], last - begins[text], value[at])
 
+    def with_side(start: np.ndarray, seed: int) -> np.ndarray:
+        whole = np.flatnonzero((start >= begins[text]) & (start + ANCHOR + SIDE <= begins[text] + lengths[text]))
+        out, start = np.zeros(len(start), dtype=np.uint64), start[whole]
+        out[whole] = mix((sums[start + ANCHOR + SIDE] - sums[start]) * inverse[start], seed) | np.uint64(1)
+        return out
 
-def _anchor_counts(anchors: Anchors) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct anchors, and in how many of the texts each occurs."""
-    order = np.lexsort((anchors.text, anchors.value))
-    value, text = anchors.value[order], anchors.text[order]
+    # Anchors have low hashes by their choice; mixed again, they spread over all ranges.
+    return Anchors(text + number, at - begins[text], first - begins[text], last - begins[text], mix(value[at], 4),
+                   with_side(at - SIDE, 2), with_side(at, 3))
+
+
+def side_counts(anchors: Anchors) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct hashes of the anchors with a side, and in how many texts each occurs."""
+    value, text = np.concatenate([anchors.before, anchors.behind]), np.tile(anchors.text, 2)
+    order = np.lexsort((text, value))
+    order = order[value[order] > 0]
+    value, text = value[order], text[order]
     new = np.ones(len(value), dtype=bool)
     new[1:] = (value[1:] != value[:-1]) | (text[1:] != text[:-1])
     return np.unique(value[new], return_counts=True)
@@ -131,7 +149,10 @@ class Run:
 
 def sorted_run(texts: list[bytes], keys: np.ndarray, counts: np.ndarray, ranges: int) -> Run:
     anchors = find_anchors(texts)
-    anchors = anchors.take(counts[np.searchsorted(np.unique(anchors.value), anchors.value)] > 1)
+    known = np.concatenate([np.zeros(1, dtype=np.uint64), side_counts(anchors)[0]])
+    often = np.concatenate([np.zeros(1, dtype=counts.dtype), counts])
+    anchors = anchors.take(np.maximum(often[np.searchsorted(known, anchors.before)],
+                                      often[np.searchsorted(known, anchors.behind)]) > 1)
     raw = np.frombuffer(b"\0" * PLACES + b"".join(texts) + b"\0" * LENGTH, dtype=np.uint8)
     begins = np.cumsum([PLACES, *map(len, texts)])
     at = begins[anchors.text] + anchors.at
@@ -239,7 +260,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 table.column("key").fill_null(_LAST).to_numpy())
 
     def anchors_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return _anchor_counts(find_anchors(block(table)[0]))
+        return side_counts(find_anchors(block(table)[0]))
 
     def send(table: pa.Table, answers: pa.Table) -> pa.Table:
         run = sorted_run(*block(table), counts_in_order(answers), ranges)
