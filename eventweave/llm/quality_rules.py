@@ -21,8 +21,6 @@ MIN_WORDS = 50
 MAX_REPEATED = 50
 #: Hash buckets of the words and word pairs.
 BUCKETS = 1 << 13
-#: Trusted texts that the target distribution is counted on, at most.
-TRUSTED_TEXTS = 20_000
 #: Mean log-likelihood ratio per n-gram that a text must reach.
 THRESHOLD = -0.07
 
@@ -51,12 +49,12 @@ def buckets(hashes: Column) -> Column:
 def log_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> list[float]:
     """Per bucket, the log of its share in trusted texts over its share in all texts.
 
-    ``trusted`` holds keys. Every text of the corpus counts, and every bucket as if it had
-    been seen once more, so unseen n-grams have a finite ratio.
+    ``trusted`` holds keys. Every text of the corpus and every trusted one counts, and every
+    bucket as if it had been seen once more, so unseen n-grams have a finite ratio.
     """
-    chosen = (trusted.select(key).distinct().orderBy(F.xxhash64(key)).limit(TRUSTED_TEXTS)
-              .withColumn("_trusted", F.lit(1)))
-    grams = docs.select(key, text).join(F.broadcast(chosen), key, "left").select(
+    # Hashing the short keys of each partition saves sorting the texts.
+    marks = trusted.select(key).distinct().withColumn("_trusted", F.lit(1)).hint("shuffle_hash")
+    grams = docs.select(key, text).join(marks, key, "left").select(
         "_trusted", F.explode(let(word_hashes(words_of(text)), buckets)).alias("_bucket"))
     counts = grams.groupBy("_bucket").agg(F.count("*").alias("corpus"), F.count("_trusted").alias("target"))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("_bucket"))

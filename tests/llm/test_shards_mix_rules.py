@@ -87,3 +87,8 @@ def test_texts_unlike_the_trusted_ones_go(spark):
     ratios = quality_rules.log_ratios(docs, docs.filter("doc_id < 100"))
     kept = {r.doc_id for r in quality_rules.judge(docs, ratios).filter("kept").collect()}
     assert kept == {i for i, _ in good}
+
+
+def test_every_trusted_text_counts(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), F.col("id") % 7).alias("text"))
+    assert quality_rules.log_ratios(docs, docs) == pytest.approx([0.0] * quality_rules.BUCKETS)
