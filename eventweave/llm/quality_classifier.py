@@ -1,8 +1,8 @@
 """Quality classifier by compression.
 
 One zstandard dictionary is trained on good texts, one on bad texts. A text is compressed
-with either; the difference of the two sizes, over the text's length, tells which kind it
-resembles. A logistic curve fitted on labelled texts that neither dictionary has seen
+with either, in pieces; the difference of the two sizes, over the text's length, tells which
+kind it resembles. A logistic curve fitted on labelled texts that neither dictionary has seen
 turns the difference into a probability.
 """
 
@@ -23,6 +23,9 @@ from eventweave.session import ship_package
 
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
+#: Texts are compressed in pieces of this size. Within one piece later parts match earlier
+#: ones instead of the dictionary, so a long piece would be judged by its beginning.
+PIECE_BYTES = 4096
 #: Share of the sample that trains the dictionaries; the rest fits the curve.
 DICTIONARY_SHARE = 2 / 3
 #: Documents scored below this are rejected.
@@ -49,11 +52,16 @@ class QualityModel:
         return 1 / (1 + np.exp(-(self.slope * differences(texts, compressors) + self.intercept)))
 
 
+def compressed_size(text: bytes, compressor: zstandard.ZstdCompressor) -> int:
+    """Total size of the text's pieces, each compressed afresh with the dictionary."""
+    return sum(len(compressor.compress(text[i:i + PIECE_BYTES])) for i in range(0, len(text), PIECE_BYTES))
+
+
 def differences(texts: Sequence[bytes], compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
     """Compressed size as a bad text less that as a good one, over the length; the inverse
     hyperbolic sine keeps the order and tames the extremes of very short texts."""
     good, bad = compressors
-    raw = [(len(bad.compress(text)) - len(good.compress(text))) / (len(text) + 20) for text in texts]
+    raw = [(compressed_size(text, bad) - compressed_size(text, good)) / (len(text) + 20) for text in texts]
     return np.arcsinh(np.array(raw, dtype=float) / 0.003)
 
 

@@ -1,6 +1,7 @@
 """Classifiers on held-out labels, and on texts and tables of odd shape."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +28,18 @@ def test_quality_on_held_out_labels(spark, tables):
     assert scored.filter("score is null or score < 0 or score > 1").count() == 0
 
 
+def test_long_texts_are_judged_as_short_ones():
+    # Made-up texts: each kind draws its words from a vocabulary of its own.
+    rng = random.Random(1)
+    vocabularies = [["".join(rng.choices("abcdefghijklmnop", k=8)) for _ in range(3000)] for _ in range(2)]
+    text = lambda kind, words: " ".join(rng.choices(vocabularies[kind], k=words)).encode()
+    model = quality_classifier.train([(text(i % 2, 200), i % 2) for i in range(1200)])
+    compressors = model.compressors()
+    short = quality_classifier.differences([text(0, 200), text(1, 200)], compressors)
+    long = quality_classifier.differences([text(0, 400_000), text(1, 400_000)], compressors)
+    assert long == pytest.approx(short, rel=0.2)
+
+
 def test_toxicity_on_held_out_labels(spark, tables):
     scored = toxicity.score_documents(spark, tables).cache()
     assert held_out_auc(spark, scored, tables, "toxic") > 0.9
