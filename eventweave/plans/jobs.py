@@ -1,5 +1,5 @@
-"""Batch jobs that write their results: the daily index table, a single reindexed day,
-deduplicated events, typed events with rejects, the session flush with its ledger, and
+"""Batch jobs that write their results: the daily index table, its update with new events, a
+single reindexed day, deduplicated events, typed events with rejects, the session flush with its ledger, and
 the audit table.
 
 Every job is safe to rerun: tables are written by replacing exactly the partitions the
@@ -65,6 +65,33 @@ def run_reindex_day(spark: SparkSession, base_dir: str, output: str, day: str,
     return spark.read.parquet(output)
 
 
+def run_increment(spark: SparkSession, base_dir: str, output: str, cutoff: str,
+                  params: FlowParams = DEFAULT) -> DataFrame:
+    """Put the documents that events read from ``cutoff`` on add or replace into the index
+    table at ``output``, as ``run_backfill`` wrote it; returns the table as read back.
+
+    Only indices with a document that the table lacks or holds otherwise are rewritten, so a
+    second run writes nothing.
+    """
+    from eventweave.plans.correlation import correlate_increment
+    from eventweave.session import checkpoint_df
+
+    stored = spark.read.parquet(output)
+    changed = correlate_increment(spark, base_dir, cutoff, params).select(*DOCUMENT_COLUMNS)
+    new, old = changed.alias("new"), stored.select(*DOCUMENT_COLUMNS).alias("old")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in DOCUMENT_COLUMNS if c not in ("index_name", "id")]
+    keys = [F.col(f"new.{c}") == F.col(f"old.{c}") for c in ("index_name", "id")]
+    pending = checkpoint_df(spark, new.join(old, keys + same, "left_anti"))
+    touched = [row.index_name for row in pending.select("index_name").distinct().collect()]  # one a day
+    if touched:
+        kept = stored.where(F.col("index_name").isin(touched)).join(pending, ["index_name", "id"], "left_anti")
+        bodies = with_bodies(pending, read_table(spark, base_dir, "process_events"))
+        # The partitions read are the ones overwritten, so the merge is materialised first.
+        merged = kept.select(*stored.columns).unionByName(bodies.select(*stored.columns))
+        write_index_table(checkpoint_df(spark, merged), output)
+    return spark.read.parquet(output)
+
+
 def run_dedupe(spark: SparkSession, base_dir: str, output: str) -> DataFrame:
     """Write one row per message with the full payload of its first arrival."""
     deduplicated_events(read_table(spark, base_dir, "process_events")).write.mode("overwrite").parquet(output)

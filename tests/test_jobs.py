@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from eventweave.plans import correlation, ingest
-from eventweave.plans.jobs import run_audit, run_backfill, run_dedupe, run_flush, run_ingest, run_reindex_day
+from eventweave.plans.jobs import (
+    run_audit,
+    run_backfill,
+    run_dedupe,
+    run_flush,
+    run_increment,
+    run_ingest,
+    run_reindex_day,
+)
 
 
 def _files(path):
@@ -40,6 +48,22 @@ def test_reindex_replaces_only_its_day(spark, sf001, tmp_path):
     assert spark_rows(spark.read.parquet(out)) == before
 
 
+def test_increment_updates_the_stored_index_once(spark, sf001, tmp_path):
+    out, cutoff = str(tmp_path / "index"), "2026-02-16T12:00:00Z"
+    events = correlation.read_table(spark, sf001, "process_events")
+    events.where(F.col("arrival_time") < F.to_timestamp(F.lit(cutoff))).write.parquet(str(tmp_path / "process_events.parquet"))
+    run_backfill(spark, str(tmp_path), out)
+    before = _files(out)
+    changed = {r.index_name for r in correlation.correlate_increment(spark, sf001, cutoff).select("index_name").collect()}
+    updated = spark_rows(run_increment(spark, sf001, out, cutoff))
+    after = _files(out)
+    untouched = {f: t for f, t in before.items() if not any(f"index_name={name}/" in f for name in changed)}
+    assert changed and untouched and untouched.items() <= after.items()
+    assert updated == spark_rows(run_backfill(spark, sf001, str(tmp_path / "whole")))
+    assert spark_rows(run_increment(spark, sf001, out, cutoff)) == updated
+    assert _files(out) == after
+
+
 def test_dedupe_keeps_full_payload(spark, sf001, tmp_path):
     table = run_dedupe(spark, sf001, str(tmp_path / "d"))
     assert "payload" in table.columns
