@@ -8,18 +8,19 @@ against one threshold.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweave.llm.tables import SPACES, documents, text_or_empty
+from eventweave.llm.tables import SPACES, documents, text_or_empty, word_count
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 #: Percentage of the words that may lie in repeated 3-word windows.
 MAX_REPEATED = 50
-#: Hash buckets of the words and word pairs.
+#: Hash buckets of the words and word pairs, at least.
 BUCKETS = 1 << 13
 #: Mean log-likelihood ratio per n-gram that a text must reach.
 THRESHOLD = -0.07
@@ -39,10 +40,20 @@ def word_hashes(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def buckets(hashes: Column) -> Column:
-    """Buckets of all words and of all pairs of neighbouring words."""
-    singles = F.transform(hashes, lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
-    pairs = F.transform(hashes, lambda h, i: F.pmod(F.xxhash64(h, F.get(hashes, i + 1)), F.lit(BUCKETS)).cast("int"))
+def bucket_count(grams: int) -> int:
+    """Buckets for a corpus of so many n-grams: 8 times the square root, rounded up to a
+    power of two.
+
+    With too few, rare n-grams that tell texts apart share buckets with all others; with too
+    many, most buckets have too few n-grams to trust their ratio.
+    """
+    return max(BUCKETS, 1 << math.ceil(math.log2(8 * math.sqrt(max(grams, 1)))))
+
+
+def buckets(hashes: Column, count: int) -> Column:
+    """Buckets, out of ``count``, of all words and of all pairs of neighbouring words."""
+    singles = F.transform(hashes, lambda h: F.pmod(h, F.lit(count)).cast("int"))
+    pairs = F.transform(hashes, lambda h, i: F.pmod(F.xxhash64(h, F.get(hashes, i + 1)), F.lit(count)).cast("int"))
     return F.concat(singles, pairs)
 
 
@@ -52,17 +63,18 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: s
     ``trusted`` holds keys. Every text of the corpus and every trusted one counts, and every
     bucket as if it had been seen once more, so unseen n-grams have a finite ratio.
     """
+    size = bucket_count(2 * (docs.agg(F.sum(word_count(text))).first()[0] or 0))
     # Hashing the short keys of each partition saves sorting the texts.
     marks = trusted.select(key).distinct().withColumn("_trusted", F.lit(1)).hint("shuffle_hash")
     grams = docs.select(key, text).join(marks, key, "left").select(
-        "_trusted", F.explode(let(word_hashes(words_of(text)), buckets)).alias("_bucket"))
+        "_trusted", F.explode(let(word_hashes(words_of(text)), lambda hashes: buckets(hashes, size))).alias("_bucket"))
     counts = grams.groupBy("_bucket").agg(F.count("*").alias("corpus"), F.count("_trusted").alias("target"))
-    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("_bucket"))
+    every = docs.sparkSession.range(size).select(F.col("id").cast("int").alias("_bucket"))
     filled = every.join(counts, "_bucket", "left").fillna(0)
-    share = lambda name: (F.col(name) + 1) / (F.col(f"all_{name}") + BUCKETS)
+    share = lambda name: (F.col(name) + 1) / (F.col(f"all_{name}") + size)
     totals = filled.agg(F.sum("corpus").alias("all_corpus"), F.sum("target").alias("all_target"))
     ratios = filled.crossJoin(F.broadcast(totals)).select("_bucket", F.log(share("target") / share("corpus")).alias("r"))
-    return [row.r for row in ratios.orderBy("_bucket").collect()]  # BUCKETS rows
+    return [row.r for row in ratios.orderBy("_bucket").collect()]  # one row a bucket
 
 
 def repeated_words(hashes: Column) -> Column:
@@ -108,7 +120,7 @@ def judge(docs: DataFrame, ratios: list[float], text: str = "text") -> DataFrame
 
     def measures(words: Column) -> Column:
         by_hash = let(word_hashes(words), lambda hashes: F.struct(
-            repeated_words(hashes).alias("repeated"), let(buckets(hashes), mean_ratio).alias("llr")))
+            repeated_words(hashes).alias("repeated"), let(buckets(hashes, len(ratios)), mean_ratio).alias("llr")))
         return F.struct(F.size(words).cast("long").alias("n"), F.length(F.array_join(words, "")).cast("long").alias("chars"),
                         by_hash.alias("by_hash"))
 

@@ -92,3 +92,11 @@ def test_texts_unlike_the_trusted_ones_go(spark):
 def test_every_trusted_text_counts(spark):
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), F.col("id") % 7).alias("text"))
     assert quality_rules.log_ratios(docs, docs) == pytest.approx([0.0] * quality_rules.BUCKETS)
+
+
+def test_buckets_grow_with_the_corpus(spark):
+    # Made-up texts of 2 million words, so of 4 million n-grams.
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.repeat(F.concat(F.lit("w"), "id", F.lit(" ")), 1000).alias("text"))
+    ratios = quality_rules.log_ratios(docs, docs.filter("doc_id < 1000"))
+    assert len(ratios) == quality_rules.bucket_count(4_000_000) == 2 * quality_rules.BUCKETS
+    assert quality_rules.judge(docs, ratios).filter("(llr > 0) != (doc_id < 1000)").count() < 200
