@@ -26,7 +26,7 @@ PARTS = 4
 ENTRIES = 256
 ROUNDS = 4
 #: Vectors measured at a time.
-SLICE = 512
+SLICE = 4096
 
 
 class Codebook:
@@ -51,38 +51,46 @@ class Codebook:
         return int(np.sqrt(np.median(gaps)))
 
     def within(self, points: np.ndarray, radius: np.ndarray) -> np.ndarray:
-        """Which entries lie within ``radius`` of each point in every dimension."""
+        """Bit masks of the entries within ``radius`` of each point in every dimension."""
         masks = np.full((len(points), self.before.shape[2]), ~np.uint64(0))
         for sorted_entries, before, x in zip(self.coordinates, self.before, points.T):
             masks &= (before[np.searchsorted(sorted_entries, x + radius, side="right")]
                       ^ before[np.searchsorted(sorted_entries, x - radius, side="left")])
-        bits = np.unpackbits(masks.astype("<u8").view(np.uint8), axis=1, bitorder="little")
-        return bits[:, :len(self.entries)].astype(bool)
+        return masks
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number and squared distance of the nearest entry of each point; of equally near
         ones the first."""
-        entry = np.zeros(len(points), dtype=np.int64)
-        distance = np.full(len(points), np.iinfo(np.int64).max)
-        radius = np.full(len(points), self.radius)
+        # Floating point is faster, and exact as long as no sum of products leaves its range.
+        largest = max(int(np.abs(x).max(initial=0)) for x in (points, self.entries)) ** 2 * points.shape[1]
+        kind = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
+        x, entries = points.astype(kind), self.entries.astype(kind)
+        squares, entry_squares = (points ** 2).sum(axis=1), (self.entries ** 2).sum(axis=1).tolist()
+        best, distance = np.zeros(len(points), dtype=np.int64), np.full(len(points), np.iinfo(np.int64).max)
+        radius, measured = np.full(len(points), self.radius), np.zeros((len(points), self.before.shape[2]), dtype=np.uint64)
         left = np.arange(len(points))
         while len(left):
-            row, candidate = np.nonzero(self.within(points[left], radius[left]))
-            measured = ((points[left[row]] - self.entries[candidate]) ** 2).sum(axis=1)
-            firsts = np.flatnonzero(np.diff(row, prepend=-1))
-            if len(firsts):
-                best = np.minimum.reduceat(measured, firsts)
-                hits = np.flatnonzero(measured == np.repeat(best, np.diff(firsts, append=len(row))))
-                hits = hits[np.diff(row[hits], prepend=-1) > 0]
-                found = left[row[hits]]
-                entry[found], distance[found] = candidate[hits], best
+            masks = self.within(points[left], radius[left]) & ~measured[left]
+            measured[left] |= masks
+            bits = np.unpackbits(masks.astype("<u8").view(np.uint8), axis=1, bitorder="little").T.astype(bool, order="C")
+            own, nearest, score = x[left], best[left], distance[left] - squares[left]
+            again = (distance[left] < np.iinfo(np.int64).max).any()
+            for number, (entry, square) in enumerate(zip(entries, entry_squares)):
+                at = np.flatnonzero(bits[number])
+                # The squared distance, less the point's own square.
+                away, before = square - 2 * (own[at] @ entry).astype(np.int64), score[at]
+                nearer = away < before
+                if again:
+                    nearer |= (away == before) & (number < nearest[at])
+                at = at[nearer]
+                nearest[at], score[at] = number, away[nearer]
+            best[left], distance[left] = nearest, score + squares[left]
             # An entry outside the radius is further away than it. Where the best candidate is
             # too, its own distance is the radius that settles the search.
-            unsure = distance[left] > radius[left] ** 2
-            left = left[unsure]
+            left = left[distance[left] > radius[left] ** 2]
             reach = np.sqrt(distance[left].astype(float)).astype(np.int64) + 1
             radius[left] = np.minimum(reach, 4 * radius[left] + 1)
-        return entry, distance
+        return best, distance
 
 
 def largest_component(length: int) -> int:
