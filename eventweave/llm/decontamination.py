@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from eventweave.llm.blocks import text_bytes
 from eventweave.llm.hashing import NOT_ALNUM, slices, word_hashes
-from eventweave.llm.tables import documents, stored
+from eventweave.llm.tables import documents, pieces, stored
 from eventweave.session import ship_package
 
 #: Words of a window.
@@ -43,22 +43,13 @@ FOUND = T.StructType([
     T.StructField("items", T.ArrayType(T.StringType()))])
 
 
-def _pieces(text: bytes) -> Iterator[bytes]:
-    """A text cut between words."""
-    start = 0
-    while len(text) - start > PIECE_BYTES and (cut := _SEPARATOR.search(text, start + PIECE_BYTES)):
-        yield text[start:cut.start()]
-        start = cut.end()
-    yield text[start:]
-
-
 def _hashes(texts: Sequence[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For runs of texts: the number of the first one, all word hashes, and the words of each."""
     for start, end in slices(texts):
         if end - start > 1:
             hashes, _, counts = word_hashes(texts[start:end], NOT_ALNUM)
         else:
-            hashes = np.concatenate([word_hashes([piece], NOT_ALNUM)[0] for piece in _pieces(texts[start])])
+            hashes = np.concatenate([word_hashes([piece], NOT_ALNUM)[0] for piece in pieces(texts[start], _SEPARATOR, PIECE_BYTES)])
             counts = np.array([len(hashes)])
         yield start, hashes, counts
 

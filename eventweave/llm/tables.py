@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,15 @@ def word_count(text: str = "text") -> Column:
     return F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("long")
 
 
+def pieces(text: str | bytes, separator: re.Pattern, size: int = 1 << 20) -> Iterator[str | bytes]:
+    """A long text cut at separators, into pieces of about ``size``."""
+    start = 0
+    while len(text) - start > size and (cut := separator.search(text, start + size)):
+        yield text[start:cut.start()]
+        start = cut.end()
+    yield text[start:]
+
+
 def scratch_dir(spark: SparkSession, job: str) -> str:
     """A new folder in the shared folder, for files that go when the session ends."""
     path = run_dir(spark, job)
