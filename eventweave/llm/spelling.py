@@ -44,9 +44,9 @@ def _transitions() -> tuple[np.ndarray, np.ndarray]:
     """The next row of a banded edit matrix, and the cells of a row.
 
     A row holds the distances of a word's first i letters to the first i-1, i and i+1 letters
-    of another, at most 2 each. It is written as one number in base 3. The next row follows
-    from it and from which of the other's letters i-1, i and i+1 (counted from 0) equal the
-    word's letter i.
+    of another, at most 2 each. It is written as one number: 8 times that in base 3. The next
+    row follows from it and from which of the other's letters i-1, i and i+1 (counted from 0)
+    equal the word's letter i: the three bits that are added to the number.
     """
     cells = np.array([(a, b, c) for a in range(3) for b in range(3) for c in range(3)])
     after = np.zeros((27, 8), dtype=np.uint8)
@@ -55,19 +55,21 @@ def _transitions() -> tuple[np.ndarray, np.ndarray]:
             first = min(b + 1, a + 1 - (same & 1), _FAR)
             middle = min(c + 1, b + 1 - (same >> 1 & 1), first + 1, _FAR)
             last = min(c + 1 - (same >> 2 & 1), middle + 1, _FAR)
-            after[row, same] = first * 9 + middle * 3 + last
-    return after.ravel(), cells
+            after[row, same] = 8 * (first * 9 + middle * 3 + last)
+    return after.ravel(), np.repeat(cells, 8, axis=0)
 
 
 _AFTER, _CELLS = _transitions()
-_ALL_FAR = 26
+_ALL_FAR = 8 * 26
 #: The row of equal prefixes.
-_EQUAL = 1 * 9 + 0 * 3 + 1
+_EQUAL = 8 * (1 * 9 + 0 * 3 + 1)
 
 
 def near_pairs(words: Sequence[str], others: Sequence[str], start: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each of the sorted ``words``: its place and the places of all ``others`` exactly
-    one edit away. All of them share their first ``start`` letters."""
+    """For each of the sorted ``words`` with any: its place and the places of all ``others``
+    exactly one edit away. All of them share their first ``start`` letters."""
+    # Where a word meets itself, a prefix that nothing but one word is near is its own.
+    alone = int(set(words) <= set(others))
     longest = max(map(len, others)) + 2
     letters = np.array(others, dtype=f"<U{longest}").view(np.uint32).reshape(len(others), longest)
     lengths = np.array([len(x) for x in others])
@@ -90,9 +92,9 @@ def near_pairs(words: Sequence[str], others: Sequence[str], start: int) -> Itera
         del rows[shared + 1:]
         for i in range(start + shared, min(len(word), longest - 1)):
             left, row = rows[-1]
-            row = _AFTER[row.astype(np.intp) * 8 + same(i, word[i])[left]]
-            near = np.flatnonzero(row != _ALL_FAR)
-            if not len(near):
+            row = _AFTER[row + same(i, word[i])[left]]
+            near = (row != _ALL_FAR).nonzero()[0]
+            if len(near) <= alone:
                 break
             rows.append((left[near], row[near]))
         else:
