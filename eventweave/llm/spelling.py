@@ -36,6 +36,9 @@ TYPO_RATE = 97
 COUNTED = 300_000
 #: Words of a group that one task compares; larger groups are split among several.
 GROUP_WORDS = 20_000
+#: Words for each task that compares groups. Comparing takes long for so few bytes, so Spark's
+#: own choice of tasks by size would be too few.
+TASK_WORDS = 20_000
 
 _FAR = 2
 
@@ -181,7 +184,8 @@ def near_words(words: DataFrame, group_words: int = GROUP_WORDS) -> DataFrame:
         yield pa.RecordBatch.from_pylist(found, schema)
 
     schema = pa.schema([("word", pa.string()), ("n_near", pa.int64()), ("n", pa.int64()), ("near", pa.string())])
-    found = cells.repartition(*group, "cell").sortWithinPartitions(*group, "cell").mapInArrow(
+    tasks = words.count() // TASK_WORDS + 1
+    found = cells.repartition(tasks, *group, "cell").sortWithinPartitions(*group, "cell").mapInArrow(
         run, "word string, n_near long, n long, near string")
     best = F.min(F.struct((-F.col("n")).alias("n"), F.col("near").alias("word")))
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best.alias("best")).withColumn(
