@@ -76,14 +76,22 @@ def dedupe_messages(df: DataFrame, columns: list[str], keys: tuple[str, ...] = (
                       *([copies] if copies else []))
 
 
+def looked_up(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The narrow columns the correlation jobs share, still one row per delivery. Only the
+    payload fields the lookups touch are read from storage."""
+    return with_lookups(events).select("partition", "offset", "arrival_time", "event_time", "id", "name", "payload_ts",
+                                       *extra)
+
+
+def message_table_of(rows: DataFrame, params: FlowParams = DEFAULT) -> DataFrame:
+    """One row per message, with its start flag, from rows of ``looked_up``."""
+    return with_start_flag(dedupe_messages(rows, rows.columns), params)
+
+
 def message_table(events: DataFrame, params: FlowParams = DEFAULT, extra: tuple[str, ...] = ()) -> DataFrame:
     """The narrow per-message table the correlation jobs share.
 
     Columns: partition, offset, arrival_time (earliest), event_time, id, name, payload_ts,
-    is_start and any ``extra`` source columns. Only the payload fields the lookups touch are
-    read from storage.
+    is_start and any ``extra`` source columns.
     """
-    looked = with_lookups(events)
-    cols = ["partition", "offset", "arrival_time", "event_time", "id", "name", "payload_ts", *extra]
-    deduped = dedupe_messages(looked.select(*cols), cols)
-    return with_start_flag(deduped, params)
+    return message_table_of(looked_up(events, extra), params)

@@ -19,11 +19,14 @@ from eventweave.operators.documents import (
     document_writes,
     final_documents,
     joined_writes,
+    latest_starts,
     last_write,
     start_writes,
 )
-from eventweave.operators.messages import message_table
+from eventweave.operators.increment import affected_documents, broadcast_if_small, deciding_messages, first_arrivals
+from eventweave.operators.messages import looked_up, message_table, message_table_of
 from eventweave.params import DEFAULT, FlowParams
+from eventweave.session import checkpoint_df
 from eventweave.sources.tables import read_table
 
 PAIR_COLUMNS = ["id", "other_partition", "other_offset", "start_partition", "start_offset",
@@ -72,9 +75,15 @@ def document_writes_query(spark: SparkSession, base_dir: str, params: FlowParams
     return writes_of(spark, base_dir, params).select(*WRITE_COLUMNS)
 
 
-def backfill_documents(messages: DataFrame, params: FlowParams = DEFAULT) -> DataFrame:
-    """Final documents of the flow over a message table (with order columns)."""
-    return final_documents(document_writes(messages, correlate(messages, params), params))
+def backfill_documents(messages: DataFrame, params: FlowParams = DEFAULT, extra_pos: tuple[str, ...] = ()) -> DataFrame:
+    """Final documents of the flow over a message table (with order columns).
+
+    Only starts that can make a last write are joined, so the pairs grow with the events and
+    not with events times starts.
+    """
+    messages = latest_starts(messages, extra_pos)
+    pairs = correlate(messages, params, extra_pos=extra_pos)
+    return final_documents(document_writes(messages, pairs, params, extra_pos), extra_pos)
 
 
 def correlate_backfill(spark: SparkSession, base_dir: str, params: FlowParams = DEFAULT) -> DataFrame:
@@ -103,8 +112,8 @@ def reindex_day(spark: SparkSession, base_dir: str, day: str = "2026-02-10", par
     lo = F.to_timestamp(F.lit(f"{day}T00:00:00Z")) - F.make_dt_interval(F.lit(1))
     hi = F.to_timestamp(F.lit(f"{day}T00:00:00Z")) + F.make_dt_interval(F.lit(2))
     # A coarse filter on the raw column reaches the Parquet scan; the exact cut follows.
-    near = events.where((F.col("event_time") >= lo) & (F.col("event_time") < hi))
-    return reindex_day_df(message_table(near, params), day, params)
+    near = looked_up(events.where((F.col("event_time") >= lo) & (F.col("event_time") < hi)))
+    return reindex_day_df(message_table_of(first_arrivals(near, events), params), day, params)
 
 
 def correlate_processing_clock(spark: SparkSession, base_dir: str, params: FlowParams = DEFAULT) -> DataFrame:
@@ -165,15 +174,32 @@ def backfill_index_table(spark: SparkSession, base_dir: str, params: FlowParams
     return run_backfill(spark, base_dir, run_dir(spark, "backfill_index_table"), params)
 
 
-def correlate_increment(spark: SparkSession, base_dir: str, cutoff: str = "2026-02-16T12:00:00Z",
-                        params: FlowParams = DEFAULT) -> DataFrame:
-    """The documents that events read from ``cutoff`` on add to the daily indices or replace
-    there, late events for old days included."""
-    events = read_table(spark, base_dir, "process_events")
-    earlier = events.where(F.col("arrival_time") < F.to_timestamp(F.lit(cutoff)))
+def changed_documents(events: DataFrame, cutoff: str, params: FlowParams = DEFAULT) -> DataFrame:
+    """Final documents that rows of ``events`` read from ``cutoff`` on add (``change`` is new)
+    or replace (replaced), late events for old days included.
+
+    The new rows give the processes and days they can touch. Only the messages that decide
+    those documents are looked up and joined, once without and once with the new ones.
+    """
+    earlier = F.col("arrival_time") < F.to_timestamp(F.lit(cutoff))
+    fresh = checkpoint_df(events.sparkSession, message_table(events.where(~earlier), params).drop("payload_ts", "name"))
+    key = ["partition", "offset"]
+    known = events.where(earlier).select(*key).join(broadcast_if_small(fresh.select(*key)), key, "left_semi")
+    affected = checkpoint_df(events.sparkSession, affected_documents(fresh.join(known, key, "left_anti"), params))
+    rows = deciding_messages(looked_up(events), affected, params)
+    messages = checkpoint_df(events.sparkSession, message_table_of(first_arrivals(rows, events), params))
+
+    touched = affected.select("id", F.concat(F.lit(params.index_prefix), F.col("day").cast("string")).alias("index_name"))
     winner = F.struct("phase", "event_partition", "event_offset", "start_partition", "start_offset")
-    before = backfill_documents(message_table(earlier, params), params).select("index_name", "id", winner.alias("_before"))
-    after = backfill_documents(message_table(events, params), params).select(*DOCUMENT_COLUMNS)
+    before = backfill_documents(messages.where(earlier), params).select("index_name", "id", winner.alias("_before"))
+    after = backfill_documents(messages, params).select(*DOCUMENT_COLUMNS).join(touched, ["index_name", "id"], "left_semi")
     change = F.when(F.col("_before").isNull(), "new").when(~winner.eqNullSafe(F.col("_before")), "replaced")
     return (after.join(before, ["index_name", "id"], "left").withColumn("change", change)
             .where(F.col("change").isNotNull()).select(*DOCUMENT_COLUMNS, "change"))
+
+
+def correlate_increment(spark: SparkSession, base_dir: str, cutoff: str = "2026-02-16T12:00:00Z",
+                        params: FlowParams = DEFAULT) -> DataFrame:
+    """The documents that events read from ``cutoff`` on add to the daily indices or replace
+    there, late events for old days included."""
+    return changed_documents(read_table(spark, base_dir, "process_events"), cutoff, params)

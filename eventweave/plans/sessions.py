@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from eventweave.functions.text import equals_ignore_case
 from eventweave.functions.timeutil import index_name, ntz_as_utc, truncate_ms, utc_format
 from eventweave.operators.correlate import correlate
-from eventweave.operators.documents import document_writes, final_documents, order_columns
+from eventweave.operators.documents import document_writes, order_columns
 from eventweave.operators.messages import is_start
 from eventweave.operators.sessions import position_text, sessionize
 from eventweave.params import DEFAULT, FlowParams
-from eventweave.plans.correlation import messages_of
+from eventweave.plans.correlation import backfill_documents, messages_of
 from eventweave.sources.tables import read_table
 
 SIGNUP = FlowParams(start_name="SIGNUP")
@@ -144,9 +144,7 @@ def signup_correlation(spark: SparkSession, base_dir: str, params: FlowParams =
         F.col("event_type").alias("name"),
         utc_format(F.col("event_time"), "yyyy-MM-dd HH:mm:ss.SSS").alias("payload_ts"),
     ).withColumn("is_start", is_start(F.col("id"), F.col("name"), params))
-    extra = ("tb",)
-    writes = document_writes(messages, correlate(messages, params, extra_pos=extra), params, extra)
-    docs = final_documents(writes, extra)
+    docs = backfill_documents(messages, params, ("tb",))
     return docs.select("index_name", "id", F.col("event_offset").alias("event_id"), "phase",
                        F.col("start_offset").alias("start_event_id"), "latestUpdateTimestamp",
                        "startEventAdded")
