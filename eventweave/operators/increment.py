@@ -40,7 +40,7 @@ def deciding_messages(messages: DataFrame, documents: DataFrame, params: FlowPar
     ``documents`` should be materialised. Their span of time is taken from it first, so that a
     scan of ``messages`` can leave out all others by event time.
     """
-    first, last = documents.agg(F.min("day"), F.max("day")).first()
+    first, last, count = documents.agg(F.min("day"), F.max("day"), F.count("*")).first()
     if first is None:
         return messages.limit(0)
     days_back = -(-params.window_ms // 86_400_000)
@@ -52,7 +52,7 @@ def deciding_messages(messages: DataFrame, documents: DataFrame, params: FlowPar
                           & (F.col("event_time") < end + F.expr("INTERVAL 1 DAY")))
     decides = ((F.col("id") == F.col("_id")) & (utc_date(F.col("event_time")) == F.col("_date"))
                & (F.col("_day") <= _window_later(params)))
-    few = documents.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    few = count * (days_back + 1) <= BROADCAST_ROWS
     return span.join(F.broadcast(needed) if few else needed, decides, "left_semi")
 
 

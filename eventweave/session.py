@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are designed for: UTC, adaptive execution with skew-join splitting.
 RECOMMENDED_CONF = {
@@ -33,6 +35,8 @@ RECOMMENDED_CONF = {
     # site for error messages costs a round trip to the JVM; off, building a plan takes
     # about 40% less time. A static setting: it only takes effect when the session is made.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Checkpoint files go once nothing refers to their rows any more. Static too.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -76,6 +80,23 @@ def checkpoint_df(spark: SparkSession, df):
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def kept() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that keeps a DataFrame's rows for reuse until the block ends. Unlike a
+    checkpoint it leaves no files; rows lost with an executor are computed again."""
+    frames = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        frames.append(df.persist())
+        return frames[-1]
+
+    try:
+        yield keep
+    finally:
+        for df in frames:
+            df.unpersist()
+
+
 _SHIPPED_ATTR = "_eventweave_shipped"
 
 

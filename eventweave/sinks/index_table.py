@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,3 +158,43 @@ def send_bulk(bodies: DataFrame, make_sender: Callable[[], BulkSender], batch_si
             check_bulk_response(sender(bulk_actions(chunk)), len(chunk))
 
     bodies.select("index_name", "id", "version", "body").foreachPartition(send_partition)
+
+
+def confirmed_bulk(bodies: DataFrame, make_sender: Callable[[], BulkSender], batch_size: int = 500,
+                   attempts: int = 3) -> DataFrame:
+    """Send documents as ``send_bulk`` does and return each one's (index_name, id, version,
+    confirmed), instead of failing where the search engine refuses some.
+
+    Items that fail, or that an answer leaves out, are sent again up to ``attempts`` times, and
+    so is a whole request that fails. A conflict with a newer document confirms this one. A
+    lost task sends its documents again, which their versions make harmless; keep the result
+    before reading it more than once.
+    """
+    from eventweave.session import ship_package
+
+    ship_package(bodies.sparkSession)
+
+    def confirmed(sender: BulkSender, rows: list[dict]) -> list[bool]:
+        try:
+            items = sender(bulk_actions(rows)).get("items", [])
+        except OSError:  # no connection, a time-out or an answer with an error status
+            items = []
+        statuses = [int(next(iter(item.values())).get("status", 500)) for item in items]
+        return [status < 300 or status == 409 for status in statuses] + [False] * (len(rows) - len(statuses))
+
+    def send(batches):
+        sender = make_sender()
+        for batch in batches:
+            for start in range(0, len(batch), batch_size):
+                part = batch.slice(start, batch_size)
+                rows, done = part.to_pylist(), [False] * len(part)
+                for _ in range(attempts):
+                    left = [i for i, ok in enumerate(done) if not ok]
+                    if left:
+                        for i, ok in zip(left, confirmed(sender, [rows[i] for i in left])):
+                            done[i] = ok
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(done)],
+                                                 names=["index_name", "id", "version", "confirmed"])
+
+    columns = bodies.select("index_name", "id", "version", "body")
+    return columns.mapInArrow(send, "index_name string, id string, version long, confirmed boolean")

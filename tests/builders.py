@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventweave.sources.tables import PROCESS_EVENTS
+from eventweave.sources.tables import PROCESS_EVENTS, TOPIC_MESSAGES, WRITER_SCHEMAS
 
 UTC = dt.timezone.utc
 
@@ -33,3 +34,21 @@ def events(spark: SparkSession, rows: list[tuple]) -> DataFrame:
         out.append((bpi_id, partition, offset, ts(event_time), ts(arrival), 101,
                     payload(name, bpi_id, event_time, **extra)))
     return spark.createDataFrame(out, PROCESS_EVENTS)
+
+
+def registry(spark: SparkSession, schemas: dict[int, list[str]]) -> DataFrame:
+    """Writer schemas whose records have only nullable text fields, by id."""
+    rows = [(i, "s", 1, json.dumps({"type": "record", "name": "E", "fields": [
+        {"name": f, "type": ["null", "string"]} for f in fields]}), ts("2025-01-01 00:00:00")) for i, fields in schemas.items()]
+    return spark.createDataFrame(rows, WRITER_SCHEMAS)
+
+
+def framed(schema_id: int, *values: str | None) -> bytes:
+    """A message of a schema with nullable text fields of less than 64 bytes."""
+    body = b"".join(b"\x00" if v is None else b"\x02" + bytes([2 * len(v.encode())]) + v.encode() for v in values)
+    return b"\x00" + schema_id.to_bytes(4, "big") + body
+
+
+def messages(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Topic rows of (offset, time, value)."""
+    return spark.createDataFrame([(b"k", value, "t", 0, offset, ts(time), 0) for offset, time, value in rows], TOPIC_MESSAGES)
