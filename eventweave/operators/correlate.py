@@ -31,7 +31,7 @@ def within_window(other_time: Column, start_time: Column, window_ms: int) -> Col
 
 
 def correlate(messages: DataFrame, params: FlowParams = DEFAULT, carry: tuple[str, ...] = ("payload_ts",),
-              bucket_ms: int | None = None, extra_pos: tuple[str, ...] = ()) -> DataFrame:
+              bucket_ms: int | None = None, extra_pos: tuple[str, ...] = (), starts: DataFrame | None = None) -> DataFrame:
     """Every (other, start) pair of the window join.
 
     ``messages`` needs id, is_start, partition, offset and event_time, one row per message.
@@ -39,12 +39,12 @@ def correlate(messages: DataFrame, params: FlowParams = DEFAULT, carry: tuple[st
     orders messages that share partition and offset.
     Output: id, other_partition, other_offset, other_time, start_partition, start_offset,
     start_time, other_first, plus ``other_<c>`` and ``start_<c>`` for each carried column
-    and each ``extra_pos`` column.
+    and each ``extra_pos`` column. ``starts`` limits the pairs to some of the starts.
     """
     carry = tuple(carry) + tuple(c for c in extra_pos if c not in carry)
     width = bucket_ms or 2 * params.window_ms
     keyed = messages.where(F.col("id").isNotNull())
-    starts = keyed.where(F.col("is_start")).select(
+    starts = (keyed if starts is None else starts).where(F.col("is_start")).select(
         F.col("id"),
         *[F.col(c).alias(f"start_{_short(c)}") for c in _SIDES],
         *[F.col(c).alias(f"start_{c}") for c in carry],

@@ -83,17 +83,17 @@ def joined_writes(pairs: DataFrame, params: FlowParams = DEFAULT, extra_pos: tup
 
 
 def latest_starts(messages: DataFrame, extra_pos: tuple[str, ...] = ()) -> DataFrame:
-    """``messages`` with only the last start of each id and UTC day left of the starts.
+    """The last start of each id and UTC day.
 
-    No last write of a daily document is lost: in a day with starts, the last one writes, and
-    only events after it write later, last of all with that start; in a day without, events
-    write last with the latest start before them, which is the last one of its own day. So
-    each event meets a start per neighbouring day at most, however many starts a window has.
+    They are all that last writes of daily documents need: in a day with starts, the last one
+    writes, and only events after it write later, last of all with that start; in a day
+    without, events write last with the latest start before them, which is the last one of
+    its own day. So each event meets a start per neighbouring day at most, however many
+    starts a window has.
     """
     position = F.struct("event_time", "partition", "offset", *extra_pos)
-    last = messages.where(F.col("is_start")).groupBy("id", utc_date(F.col("event_time"))).agg(
-        F.max_by(F.struct(*messages.columns), position).alias("_last"))
-    return messages.where(~F.col("is_start")).unionByName(last.select("_last.*"))
+    return messages.where(F.col("is_start")).groupBy("id", utc_date(F.col("event_time"))).agg(
+        F.max_by(F.struct(*messages.columns), position).alias("_last")).select("_last.*")
 
 
 def document_writes(messages: DataFrame, pairs: DataFrame, params: FlowParams = DEFAULT,

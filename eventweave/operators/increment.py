@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventweave.functions.timeutil import utc_date
 from eventweave.params import DEFAULT, FlowParams
+from eventweave.session import checkpoint_df
 
 #: Rows that a join may copy to every executor: some tens of MB of keys.
 BROADCAST_ROWS = 500_000
@@ -56,14 +57,14 @@ def deciding_messages(messages: DataFrame, documents: DataFrame, params: FlowPar
     return span.join(F.broadcast(needed) if few else needed, decides, "left_semi")
 
 
-def first_arrivals(rows: DataFrame, events: DataFrame) -> DataFrame:
-    """Of some ``rows`` of ``events``, those that are their message's first arrival.
+def first_arrivals(messages: DataFrame, events: DataFrame) -> DataFrame:
+    """Some ``messages``, without those that ``events`` delivered earlier with other content.
 
-    Rows chosen by their content may miss a message's earlier delivery, whose content counts.
-    Only the narrow position columns of ``events`` are read to find that out.
+    Messages found by their content may come from a later delivery, whose content doesn't
+    count. Only the narrow position columns of ``events`` are read to find that out.
+    ``messages`` should be materialised.
     """
     key = ["partition", "offset"]
-    chosen = rows.select(*key).distinct()
-    first = events.select(*key, "arrival_time").join(chosen, key, "left_semi").groupBy(*key).agg(
-        F.min("arrival_time").alias("arrival_time"))
-    return rows.join(first, [*key, "arrival_time"], "left_semi")
+    chosen = broadcast_if_small(messages.select(*key, F.col("arrival_time").alias("_arrival")))
+    earlier = events.select(*key, "arrival_time").join(chosen, key).where("arrival_time < _arrival").select(*key).distinct()
+    return messages.join(broadcast_if_small(checkpoint_df(messages.sparkSession, earlier)), key, "left_anti")

@@ -81,9 +81,9 @@ def backfill_documents(messages: DataFrame, params: FlowParams = DEFAULT, extra_
     Only starts that can make a last write are joined, so the pairs grow with the events and
     not with events times starts.
     """
-    messages = latest_starts(messages, extra_pos)
-    pairs = correlate(messages, params, extra_pos=extra_pos)
-    return final_documents(document_writes(messages, pairs, params, extra_pos), extra_pos)
+    starts = latest_starts(messages, extra_pos)
+    pairs = correlate(messages, params, extra_pos=extra_pos, starts=starts)
+    return final_documents(document_writes(starts, pairs, params, extra_pos), extra_pos)
 
 
 def correlate_backfill(spark: SparkSession, base_dir: str, params: FlowParams = DEFAULT) -> DataFrame:
@@ -113,7 +113,8 @@ def reindex_day(spark: SparkSession, base_dir: str, day: str = "2026-02-10", par
     hi = F.to_timestamp(F.lit(f"{day}T00:00:00Z")) + F.make_dt_interval(F.lit(2))
     # A coarse filter on the raw column reaches the Parquet scan; the exact cut follows.
     near = looked_up(events.where((F.col("event_time") >= lo) & (F.col("event_time") < hi)))
-    return reindex_day_df(message_table_of(first_arrivals(near, events), params), day, params)
+    messages = checkpoint_df(spark, message_table_of(near, params))
+    return reindex_day_df(first_arrivals(messages, events), day, params)
 
 
 def correlate_processing_clock(spark: SparkSession, base_dir: str, params: FlowParams = DEFAULT) -> DataFrame:
@@ -187,7 +188,7 @@ def changed_documents(events: DataFrame, cutoff: str, params: FlowParams = DEFAU
     known = events.where(earlier).select(*key).join(broadcast_if_small(fresh.select(*key)), key, "left_semi")
     affected = checkpoint_df(events.sparkSession, affected_documents(fresh.join(known, key, "left_anti"), params))
     rows = deciding_messages(looked_up(events), affected, params)
-    messages = checkpoint_df(events.sparkSession, message_table_of(first_arrivals(rows, events), params))
+    messages = first_arrivals(checkpoint_df(events.sparkSession, message_table_of(rows, params)), events)
 
     touched = affected.select("id", F.concat(F.lit(params.index_prefix), F.col("day").cast("string")).alias("index_name"))
     winner = F.struct("phase", "event_partition", "event_offset", "start_partition", "start_offset")

@@ -12,6 +12,7 @@ from eventweave.operators.documents import latest_starts
 from eventweave.operators.increment import affected_documents
 from eventweave.operators.messages import message_table
 from eventweave.params import FlowParams
+from eventweave.sources.tables import PROCESS_EVENTS
 from eventweave.plans.correlation import backfill_documents, changed_documents, reindex_day_df
 
 WINDOW = dt.timedelta(minutes=40)
@@ -72,7 +73,7 @@ def test_joined_rows_grow_with_the_events(spark):
     for n in (500, 2000):
         messages = message_table(events(spark, crowded(7, n)), PARAMS).cache()
         others = messages.where("not is_start and id is not null").count()
-        assert correlate(latest_starts(messages), PARAMS).count() <= 3 * others
+        assert correlate(messages, PARAMS, starts=latest_starts(messages)).count() <= 3 * others
         assert correlate(messages, PARAMS).count() > n * n / 200
 
 
@@ -92,6 +93,22 @@ def test_changes_turn_the_old_documents_into_the_new(spark, seed):
     assert documents == expected(rows)
 
 
+def test_content_of_the_first_delivery_counts(spark):
+    """A made-up later delivery with another time and name must not move its event."""
+    rows = [(0, 1, "A", "start", "2026-02-08 10:00:00", "2026-02-08 10:00:00"),
+            (0, 1, "A", "step", "2026-02-10 10:00:00", "2026-02-12 10:00:00"),
+            (0, 2, "A", "start", "2026-02-10 10:10:00", "2026-02-12 11:00:00")]
+    changed = changed_documents(events(spark, rows), "2026-02-11T00:00:00Z", PARAMS).collect()
+    assert [(r.index_name[-10:], r.phase, r.event_offset) for r in changed] == [("2026-02-10", 0, 2)]
+
+
+def test_increments_scan_no_history_for_the_joins(spark, tmp_path):
+    path = str(tmp_path / "events.parquet")
+    events(spark, crowded(1, 60)).write.parquet(path)
+    changed = changed_documents(spark.read.schema(PROCESS_EVENTS).parquet(path), "2026-02-11T12:00:00Z", PARAMS)
+    assert "FileScan" not in changed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_touched_documents_are_affected(spark):
     rows = [(0, 1, "A", "step", "2026-02-10 23:30:00"), (0, 2, "B", "start", "2026-02-10 10:00:00"),
             (0, 3, None, "step", "2026-02-10 10:00:00")]
