@@ -152,3 +152,32 @@ FROM msg s LEFT JOIN pairs p ON p.start_partition = s.part AND p.start_offset =
 WHERE s.is_start
 GROUP BY s.part, s.off, s.id, s.event_time
 """
+
+_BUCKET = "to_timestamp(floor(epoch_us({}) / 2400000000) * 2400)"
+
+JOIN_BUCKET_LOAD_SQL = MESSAGES_CTE + f"""
+, load AS (
+  SELECT id, {_BUCKET.format('event_time')} AS bucket_start, count(*) FILTER (NOT is_start) AS n_others,
+         count(*) FILTER (is_start) AS n_starts
+  FROM msg WHERE id IS NOT NULL GROUP BY ALL
+), matched AS (
+  SELECT id, {_BUCKET.format('other_time')} AS bucket_start, count(*) AS n_pairs FROM pairs GROUP BY ALL
+)
+SELECT l.id, l.bucket_start, l.n_others, l.n_starts,
+       (SELECT coalesce(sum(n.n_starts), 0)::BIGINT FROM load n WHERE n.id = l.id
+          AND abs(epoch(n.bucket_start) - epoch(l.bucket_start)) <= 2400) AS n_near_starts,
+       coalesce(m.n_pairs, 0) AS n_pairs
+FROM load l LEFT JOIN matched m ON m.id = l.id AND m.bucket_start = l.bucket_start
+"""
+
+WINDOW_COVERAGE_SQL = MESSAGES_CTE + """
+, lengths AS (SELECT unnest([5, 10, 20, 40, 80, 160, 320]) AS window_minutes),
+near AS (
+  SELECT l.window_minutes, (o.part, o.off) AS event, (s.part, s.off) AS start
+  FROM lengths l, msg o JOIN msg s ON o.id = s.id AND s.is_start AND NOT o.is_start
+  WHERE abs(epoch_us(o.event_time) - epoch_us(s.event_time)) <= l.window_minutes * 60000000::BIGINT
+)
+SELECT l.window_minutes, count(n.event) AS n_pairs, count(DISTINCT n.event) AS n_matched_events,
+       count(DISTINCT n.start) AS n_matched_starts
+FROM lengths l LEFT JOIN near n USING (window_minutes) GROUP BY l.window_minutes
+"""

@@ -3,10 +3,10 @@ ledger-guarded flush of buffered sessions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventweave.functions.timeutil import index_name
+from eventweave.functions.timeutil import index_name, utc_hour
 from eventweave.operators.sessions import merge_ordered
 from eventweave.params import DEFAULT, FlowParams
 from eventweave.sinks.index_table import bulk_bodies, latest_by_version, upsert
@@ -110,6 +110,27 @@ def flush_into_stored_index(spark: SparkSession, base_dir: str, params: FlowPara
                                       "batch_id")
 
 
+def changed_in_runs(writes: DataFrame) -> DataFrame:
+    """The documents to send to a search engine after each UTC hour of writes: per hour and
+    document its last write, with the version that the run before it sent.
+
+    The reduction to one row an hour comes first, so even a document written all the time has
+    few rows to put in order.
+    """
+    last = latest_by_version(writes.withColumn("run_start", utc_hour(F.col("write_time"))),
+                             ["run_start", "index_name", "id"], ["write_time", "write_id"], DOC_FIELDS)
+    runs = Window.partitionBy("index_name", "id").orderBy("run_start")
+    sent = last.withColumn("version", F.unix_millis("write_time"))
+    return sent.withColumn("replaced_version", F.lag("version").over(runs)).select(
+        "run_start", "index_name", "id", "write_id", "version", "replaced_version", "latestUpdateTimestamp",
+        "startEventAdded", "relatedEvents")
+
+
+def index_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What hourly deliveries to the search engine send of the stored writes."""
+    return changed_in_runs(read_table(spark, base_dir, "index_writes"))
+
+
 def index_drift(spark: SparkSession, base_dir: str, params: FlowParams = DEFAULT) -> DataFrame:
     """Documents on which the stored indices and the event history disagree: missing from
     the indices, unexpected there, or stale (another payload timestamp)."""

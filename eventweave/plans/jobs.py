@@ -10,6 +10,7 @@ them unchanged.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from eventweave.operators.documents import DOCUMENT_COLUMNS
 from eventweave.params import DEFAULT, FlowParams
 from eventweave.plans.correlation import backfill_documents, messages_of
 from eventweave.plans.events import deduplicated_events
-from eventweave.plans.index import after_flushes, flushed_documents, kept_sessions
-from eventweave.sinks.index_table import write_index_table
+from eventweave.plans.index import after_flushes, flushed_documents, index_change_feed, kept_sessions
+from eventweave.session import checkpoint_df
+from eventweave.sinks.index_table import BulkSender, confirmed_bulk, document_body, write_index_table
 from eventweave.sources.tables import read_table
 
 BODY_COLUMNS = ["index_name", "id", "latestUpdateTimestamp", "startEventAdded", "relatedEvents"]
@@ -74,7 +76,6 @@ def run_increment(spark: SparkSession, base_dir: str, output: str, cutoff: str,
     second run writes nothing.
     """
     from eventweave.plans.correlation import correlate_increment
-    from eventweave.session import checkpoint_df
 
     stored = spark.read.parquet(output)
     changed = correlate_increment(spark, base_dir, cutoff, params).select(*DOCUMENT_COLUMNS)
@@ -103,7 +104,6 @@ def run_ingest(spark: SparkSession, base_dir: str, output: str) -> tuple[DataFra
     message lands in exactly one of them. The decode runs once: its result is
     checkpointed to the shared folder before both writes."""
     from eventweave.plans.ingest import _decoded, rejects, typed_events
-    from eventweave.session import checkpoint_df
 
     decoded = checkpoint_df(spark, _decoded(spark, base_dir))
     typed_events(decoded).write.mode("overwrite").parquet(os.path.join(output, "events"))
@@ -120,7 +120,6 @@ def run_flush(spark: SparkSession, base_dir: str, output: str, params: FlowParam
     its sessions are marked. One that failed before marking writes the same documents
     again, which readers reduce.
     """
-    from eventweave.session import checkpoint_df
     from eventweave.streaming.sinks import path_exists
 
     ledger_path, index_path = os.path.join(output, "ledger"), os.path.join(output, "index")
@@ -146,3 +145,23 @@ def run_audit(spark: SparkSession, base_dir: str, output: str) -> int:
     rows = audit_rows(read_table(spark, base_dir, "topic_messages"))
     rows.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(output)
     return int(observation.get["rows"])
+
+
+def run_deliveries(spark: SparkSession, base_dir: str, output: str, make_sender: Callable[[], BulkSender],
+                   **options) -> int:
+    """Send every change of the stored documents that the ledger at ``output`` doesn't list as
+    confirmed, then list what the search engine confirmed; returns how many changes remain.
+
+    Only confirmed changes are listed, so a stopped or partly failed run is resumed with the
+    rest. Several changes of a document may be due at once: their versions make the engine
+    keep the latest in whatever order they arrive.
+    """
+    from eventweave.streaming.sinks import path_exists
+
+    key = ["index_name", "id", "version"]
+    changes = index_change_feed(spark, base_dir)
+    if path_exists(spark, output):
+        changes = changes.join(spark.read.parquet(output).select(*key), key, "left_anti")
+    answers = checkpoint_df(spark, confirmed_bulk(document_body(changes), make_sender, **options))
+    answers.where("confirmed").select(*key).write.mode("append").parquet(output)
+    return answers.where("not confirmed").count()

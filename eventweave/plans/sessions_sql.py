@@ -148,3 +148,11 @@ WHERE NOT EXISTS (SELECT 1 FROM processed_keys k WHERE k.batch_id = b.batch_id A
 QUALIFY row_number() OVER (PARTITION BY index_name, id ORDER BY batch_id DESC, session_end DESC,
   session_start DESC, n_events DESC, startEventAdded DESC, latestUpdateTimestamp DESC NULLS LAST) = 1
 """
+
+CHANGE_FEED_SQL = """
+SELECT run_start, index_name, id, write_id, epoch_ms(write_time) AS version,
+       lag(epoch_ms(write_time)) OVER (PARTITION BY index_name, id ORDER BY run_start) AS replaced_version,
+       latestUpdateTimestamp, startEventAdded, relatedEvents
+FROM (SELECT *, to_timestamp(floor(epoch_us(write_time) / 3600000000) * 3600) AS run_start FROM index_writes
+      QUALIFY row_number() OVER (PARTITION BY index_name, id, run_start ORDER BY write_time DESC, write_id DESC) = 1)
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventweave.functions.nested import record_to_map
 from eventweave.operators.correlate import correlate
 from eventweave.operators.documents import (
     DOCUMENT_COLUMNS,
@@ -25,11 +26,13 @@ from eventweave.operators.documents import (
     order_columns,
     start_writes,
 )
-from eventweave.operators.messages import with_lookups, with_start_flag
+from eventweave.operators.messages import payload_type, with_lookups, with_start_flag
 from eventweave.operators.sessions import position_text
 from eventweave.params import DEFAULT, FlowParams
-from eventweave.plans.index import DOC_FIELDS, flushed_index, kept_sessions
+from eventweave.plans.index import DOC_FIELDS, after_flushes, flushed_documents, kept_sessions
+from eventweave.session import kept
 from eventweave.sinks.index_table import upsert_index_table
+from eventweave.streaming.deliveries import first_deliveries
 from eventweave.streaming.sinks import (
     batch_path,
     path_exists,
@@ -214,34 +217,31 @@ def flush_sessions_batch(batch: DataFrame, batch_id: int, output: str, params: F
     An error fails the batch; Spark retries it with the same batch id, and the ledger
     keeps the retry from writing a session twice.
     """
-    from eventweave.operators.sessions import sessionize
+    from eventweave.operators.sessions import sessionize, sort_by_key
 
     spark = batch.sparkSession
     keyed = batch.where(F.col("id").isNotNull()).dropDuplicates(["partition", "offset"])
+    position = F.struct("event_time", "partition", "offset")
     measures = {
-        "n_events": (F.count(F.lit(1)), "sum"),
         "n_starts": (F.count_if("is_start"), "sum"),
-        "_last": (F.max(F.struct(F.struct("event_time", "partition", "offset").alias("p"),
-                                 F.col("payload_ts").alias("v"))), "max"),
-        "relatedEvents": (F.collect_list(F.create_map(
-            F.lit("partition"), F.col("partition").cast("string"), F.lit("offset"), F.col("offset").cast("string"),
-            F.lit("bpiId"), F.col("id"), F.lit("name"), F.col("name"), F.lit("timestamp"), F.col("payload_ts"))),
-            "concat"),
+        "_last": (F.max(F.struct(position.alias("p"), F.col("payload_ts").alias("v"))), "max"),
+        "_events": (F.collect_list(F.struct(position.alias("_k"), F.col("fields").alias("_v"))), "concat"),
     }
     sessions = sessionize(keyed, ["id"], "event_time", params.session_gap_ms, measures).select(
         F.lit(batch_id).cast("bigint").alias("batch_id"), "id", "session_start", "session_end",
         F.col("_last.v").alias("latestUpdateTimestamp"), (F.col("n_starts") > 0).alias("startEventAdded"),
-        "relatedEvents")
+        F.transform(sort_by_key(F.col("_events")), lambda e: e.getField("_v")).alias("relatedEvents"))
     ledger_root = os.path.join(output, "ledger")
     index_root = os.path.join(output, "index")
     marks = _read_or_empty(spark, ledger_root, "batch_id bigint, id string, marked_at timestamp")
-    kept = kept_sessions(sessions, marks.where(F.col("batch_id") == F.lit(batch_id))).cache()
+    pending = kept_sessions(sessions, marks.where(F.col("batch_id") == F.lit(batch_id)))
     # Appended, not replaced: a retried pass writes only what the ledger has not marked,
     # and readers keep the last write per document.
-    flushed_index(kept, params).write.mode("append").parquet(batch_path(index_root, batch_id))
-    kept.select("batch_id", "id").distinct().withColumn("marked_at", F.current_timestamp()).write.mode(
-        "append").parquet(ledger_root)
-    kept.unpersist()
+    with kept() as keep:
+        written = keep(pending)
+        flushed_documents(written, params).write.mode("append").parquet(batch_path(index_root, batch_id))
+        written.select("batch_id", "id").distinct().withColumn("marked_at", F.current_timestamp()).write.mode(
+            "append").parquet(ledger_root)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -251,28 +251,34 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def flush_input(events: DataFrame, params: FlowParams = DEFAULT) -> DataFrame:
-    """Events as a flush pass reads them: lookups and the start flag."""
-    return with_start_flag(with_lookups(events).select("partition", "offset", "arrival_time", "event_time", "id",
-                                                       "name", "payload_ts"), params)
+    """Events as a flush pass reads them: lookups, the start flag, and the event's fields."""
+    looked = with_lookups(events).withColumn("fields", record_to_map(F.col("payload"), payload_type(events)))
+    return with_start_flag(looked.select("partition", "offset", "arrival_time", "event_time", "id", "name", "payload_ts",
+                                         "fields"), params)
 
 
 def stream_session_flush(events: DataFrame, run: StreamRun, params: FlowParams = DEFAULT,
                          every: str | None = "30 seconds") -> StreamRun:
-    """Every ``every`` of processing time, flush the sessions of the events read in that
-    pass. With ``every`` None the stream runs over what is available and stops."""
-    looked = flush_input(events, params)
+    """Every ``every`` of processing time, flush the sessions of the events first read in that
+    pass; a message delivered again in a later one changes nothing. With ``every`` None the
+    stream runs over what is available and stops."""
+    looked = first_deliveries(flush_input(events, params))
     run.record(run_available(looked, run.checkpoint,
                              lambda df, bid: flush_sessions_batch(df, bid, run.output, params), processing_time=every))
     return run
 
 
+def read_flushed_documents(spark: SparkSession, output: str) -> DataFrame:
+    """Whole documents after all flush passes: per (index_name, id) the latest pass's session,
+    with its events in the order of their positions."""
+    return after_flushes(read_batches(spark, os.path.join(output, "index")).drop("batch"))
+
+
 def read_flushed_index(spark: SparkSession, output: str) -> DataFrame:
-    """Index state after all flush passes: per (index_name, id) the latest pass's session."""
-    docs = read_batches(spark, os.path.join(output, "index")).drop("batch")
-    order = ["batch_id", "session_end", "session_start", "n_events", "startEventAdded", "latestUpdateTimestamp"]
-    last = docs.groupBy("index_name", "id").agg(F.max(F.struct(*[F.col(c) for c in order])).alias("_w"))
-    columns = ["batch_id", "session_start", "session_end", "n_events", "startEventAdded", "latestUpdateTimestamp"]
-    return last.select("index_name", "id", *[F.col("_w").getField(c).alias(c) for c in columns])
+    """The documents after all flush passes, with the number of their events."""
+    return read_flushed_documents(spark, output).select(
+        "index_name", "id", "batch_id", "session_start", "session_end", F.size("relatedEvents").alias("n_events"),
+        "startEventAdded", "latestUpdateTimestamp")
 
 
 def live_documents(messages: DataFrame, writer_schemas: DataFrame, run: StreamRun, params: FlowParams = DEFAULT,

@@ -5,11 +5,12 @@ import os
 from pyspark.sql import functions as F
 
 from compare import spark_rows
-from eventweave.plans import correlation, ingest
+from eventweave.plans import correlation, index, ingest
 from eventweave.plans.jobs import (
     run_audit,
     run_backfill,
     run_dedupe,
+    run_deliveries,
     run_flush,
     run_increment,
     run_ingest,
@@ -93,3 +94,32 @@ def test_audit_appends_every_row(spark, sf001, tmp_path):
     assert run_audit(spark, sf001, out) == n
     assert run_audit(spark, sf001, out) == n
     assert spark.read.parquet(out).count() == 2 * n
+
+
+def test_deliveries_resume_with_what_is_unconfirmed(spark, odd, tmp_path):
+    ledger, log = str(tmp_path / "ledger"), tmp_path / "sent"
+
+    def deliver(refuse: bool):
+        file = str(log)
+
+        def sender():
+            def send(payload: str) -> dict:
+                """A made-up search engine that may refuse every version ending in 7, or the
+                whole request."""
+                versions = [int(line.split('"version": ')[1].split(",")[0]) for line in payload.splitlines()[::2]]
+                if refuse and len(versions) < 3:
+                    raise ConnectionError
+                with open(file, "a") as out:
+                    out.write("".join(f"{v}\n" for v in versions))
+                return {"items": [{"index": {"status": 429 if refuse and v % 10 == 7 else 200}} for v in versions]}
+            return send
+
+        log.write_text("")
+        return run_deliveries(spark, odd, ledger, sender, batch_size=50), len(log.read_text().split())
+
+    total = index.index_change_feed(spark, odd).count()
+    left, sent = deliver(refuse=True)
+    assert 0 < left < total <= sent
+    assert deliver(refuse=False) == (0, left)
+    assert deliver(refuse=False) == (0, 0)
+    assert spark.read.parquet(ledger).distinct().count() == total

@@ -44,6 +44,8 @@ CASES = [
     (reports.multi_start_pairs, events_sql.MULTI_START_PAIRS_SQL),
     (reports.late_pair_loss, events_sql.LATE_PAIR_LOSS_SQL),
     (reports.start_followups, events_sql.START_FOLLOWUPS_SQL),
+    (reports.join_bucket_load, events_sql.JOIN_BUCKET_LOAD_SQL),
+    (reports.window_coverage, events_sql.WINDOW_COVERAGE_SQL),
     (sessions.session_documents, sessions_sql.SESSION_DOCUMENTS_SQL),
     (sessions.accumulate_daily_documents, sessions_sql.ACCUMULATED_DOCUMENTS_SQL),
     (sessions.session_flush, sessions_sql.SESSION_FLUSH_SQL),
@@ -54,6 +56,7 @@ CASES = [
     (index.index_upsert, sessions_sql.UPSERTED_INDEX_SQL),
     (index.skip_processed_keys, sessions_sql.KEPT_SESSIONS_SQL),
     (index.flush_buffer_to_index, sessions_sql.FLUSHED_INDEX_SQL),
+    (index.index_change_feed, sessions_sql.CHANGE_FEED_SQL),
     (ingest.scan_events, ingest_sql.SCANNED_EVENTS_SQL),
     (ingest.audit_log, ingest_sql.AUDIT_ROWS_SQL),
     (ingest.redelivered_messages, ingest_sql.REDELIVERED_SQL),

@@ -126,6 +126,27 @@ def test_session_flush_stream_marks_the_ledger(spark, data_root, tmp_path):
     assert spark_rows(flow.read_flushed_index(spark, run.output)) == index
 
 
+def test_messages_flushed_once_with_their_events(spark, tmp_path):
+    """Made-up passes: the second repeats a message of the first, with a session of its own if
+    it counted again; the third brings an event far older than all others."""
+    src, day = str(tmp_path / "src"), "2026-02-10 "
+    passes = [
+        [(0, 2, "A", "pack", day + "10:05:00"), (0, 1, "A", "START", day + "10:00:00"), (1, 1, "B", "step", day + "10:00:00")],
+        [(0, 1, "A", "START", day + "10:00:00", day + "18:00:00"), (0, 70_000_000, "C", "step", day + "11:00:00")],
+        [(0, 3, "D", None, "2026-02-01 10:00:00"), (0, 3, "D", "later copy", "2026-02-01 10:00:00", day + "20:00:00")],
+    ]
+    for i, rows in enumerate(passes):
+        write_file(events(spark, rows), src, f"p{i}", 1_000 + i)
+        # Each pass is a run of its own, so the memory of earlier ones comes from the checkpoint.
+        run = flow.StreamRun(str(tmp_path / "out"), str(tmp_path / "cp"))
+        flow.stream_session_flush(stream_of(spark, src), run, PARAMS, every=None)
+    found = {r.id: r for r in flow.read_flushed_documents(spark, run.output).collect()}
+    assert {i: [e["name"] for e in r.relatedEvents] for i, r in found.items()} == {
+        "A": ["START", "pack"], "B": ["step"], "C": ["step"], "D": [None]}
+    assert found["A"].startEventAdded and found["A"].relatedEvents[1]["bpiId"] == "A"
+    assert set(found["A"].relatedEvents[0]) == set(PROCESS_EVENTS["payload"].dataType.names)
+
+
 def _topic_files(spark, odd, folder, n_files=3):
     """The odd topic laid out as ``n_files`` message files in broker-time order."""
     from eventweave.sources.tables import read_table
