@@ -22,7 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from eventweave.functions.text import as_text, utf8_text
+from eventweave.functions.text import as_text, union_members, utf8_text
 
 
 def _searchable(dtype: DataType) -> StructType | None:
@@ -187,6 +187,8 @@ _JSON_OPTIONS = {"ignoreNullFields": "false"}
 def value_text(col: Column, dtype: DataType) -> Column:
     """A value as document text: scalars as text, nested values as JSON of their
     normalized content (nulls included)."""
+    if members := union_members(dtype):
+        return F.coalesce(*[value_text(col.getField(f.name), f.dataType) for f in members])
     if isinstance(dtype, (StructType, ArrayType, MapType)):
         return F.to_json(normalize(col, dtype), _JSON_OPTIONS)
     return as_text(col, dtype)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType, StringType
+from pyspark.sql.types import BinaryType, DataType, StringType, StructField, StructType
 
 
 def utf8_text(col: Column) -> Column:
@@ -15,8 +15,19 @@ def utf8_text(col: Column) -> Column:
     return F.make_valid_utf8(col.cast("string"))
 
 
+def union_members(dtype: DataType) -> list[StructField]:
+    """The members of a value that may have several types: a struct of which one field is set.
+
+    Their names are numbers, which no field of a record can have. Other types have none.
+    """
+    fields = dtype.fields if isinstance(dtype, StructType) else []
+    return fields if fields and all(f.name.isdigit() for f in fields) else []
+
+
 def as_text(col: Column, dtype: DataType) -> Column:
     """A scalar value as text: strings as they are, bytes decoded, others cast."""
+    if members := union_members(dtype):
+        return F.coalesce(*[as_text(col.getField(f.name), f.dataType) for f in members])
     if isinstance(dtype, StringType):
         return col
     if isinstance(dtype, BinaryType):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from eventweave.functions.nested import find_nested, record_to_json
+from eventweave.functions.text import union_members
 from eventweave.functions.timeutil import truncate_ms
 from eventweave.operators.messages import is_start
 from eventweave.params import DEFAULT, FlowParams
@@ -109,8 +110,12 @@ def resolve_schemas(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_messages(resolved).select("partition", "offset", "status", "schema_id", "subject", "version")
 
 
-def _text_leaf(dtype) -> bool:
-    return isinstance(dtype, (StringType, BinaryType))
+def _is_text(col, dtype):
+    """Whether a value is text or bytes; where it may have several types, its own one counts."""
+    members = union_members(dtype)
+    if not members:
+        return F.lit(isinstance(dtype, (StringType, BinaryType)))
+    return F.coalesce(*[F.when(col.getField(f.name).isNotNull(), _is_text(col.getField(f.name), f.dataType)) for f in members])
 
 
 def _typed_lookup(col, dtype: StructType, field: str):
@@ -118,7 +123,7 @@ def _typed_lookup(col, dtype: StructType, field: str):
     from eventweave.functions import nested
 
     def tagged(c, t):
-        return F.when(c.isNotNull(), F.struct(nested.as_text(c, t).alias("v"), F.lit(_text_leaf(t)).alias("text")))
+        return F.when(c.isNotNull(), F.struct(nested.as_text(c, t).alias("v"), _is_text(c, t).alias("text")))
 
     def walk(c, t):
         if not isinstance(t, StructType):

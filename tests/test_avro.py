@@ -4,6 +4,7 @@ independent encoder."""
 import json
 import struct
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -62,6 +63,31 @@ def test_id_of_another_type_is_rejected(spark):
     assert got == {0: "id_not_text", 1: None}
 
 
+def test_ids_of_several_types(spark):
+    """A text id is accepted whatever else its field may hold; another type is still rejected."""
+    wide = {"type": "record", "name": "E", "fields": [
+        {"name": "name", "type": "string"}, {"name": "bpiId", "type": ["null", "long", "string", "bytes"]}]}
+    bodies = ["04" + "0241", "02" + "54", "00", "06" + "0442ff"]  # a branch's number, then its value
+    values = [bytes.fromhex("0000000003" + "0873746570" + body) for body in bodies]
+    decoded = decoded_messages(_messages(spark, values), _registry(spark, {3: wide}))
+    got = {r.offset: (r.status, r.bpiId) for r in decoded.select("offset", "status", "bpiId").collect()}
+    assert got == {0: (None, "A"), 1: ("id_not_text", "42"), 2: (None, None), 3: (None, "B\ufffd")}
+
+
+def test_a_recursive_schema_stops_only_its_own_messages(spark):
+    tree = {"type": "record", "name": "Tree", "fields": [{"name": "child", "type": ["null", "Tree"]}]}
+    values = [bytes.fromhex("000000000400"), bytes.fromhex("00000000010A53544152540241")]
+    decoded = decoded_messages(_messages(spark, values), _registry(spark, {1: S1, 4: tree}))
+    assert {r.offset: r.status for r in decoded.select("offset", "status").collect()} == {0: "bad_datum", 1: None}
+
+
+def test_endless_arrays_of_nothing_are_errors():
+    nulls = {"type": "array", "items": "null"}
+    assert decode_datum(nulls, _zigzag(3) + b"\x00") == [None] * 3
+    with pytest.raises(DatumError):
+        decode_datum(nulls, _zigzag(2**40) + b"\x00")
+
+
 # An encoder written separately from the decoder, for round trips.
 
 def _zigzag(n: int) -> bytes:
