@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventweave.session import run_dir
 from eventweave.sources.tables import read_table
@@ -116,3 +117,24 @@ def live_service(spark: SparkSession, base_dir: str) -> DataFrame:
     root, run = new_run(spark, "live_service")
     flow.live_documents(_messages(spark, base_dir, root), read_table(spark, base_dir, "writer_schemas"), run)
     return flow.read_live_documents(spark, run.output)
+
+
+def _scans(query: StreamingQuery) -> int:
+    """How often each batch of a query reads its source."""
+    plan = query._jsq.streamingQuery().logicalPlan()
+    return plan.collectLeaves().size()
+
+
+def stream_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the streaming jobs get through the whole event history: rows, batches, the seconds
+    spent on them and the most rows held in state."""
+    jobs = {"correlate_stream": flow.stream_documents, "stream_correlate": flow.stream_pairs,
+            "stream_sessions": flow.stream_sessions, "stream_start_documents": flow.stream_start_documents}
+    rows = []
+    for name, job in jobs.items():
+        root, run = new_run(spark, name)
+        job(_events(spark, base_dir, root), run)
+        done = run.progress
+        rows.append((name, done["rows_read"] // _scans(run.query), done["batches_with_rows"], done["busy_seconds"],
+                     done["peak_state_rows"]))
+    return spark.createDataFrame(rows, "job string, n_rows long, n_batches long, busy_seconds double, peak_state_rows long")

@@ -75,6 +75,7 @@ class _Totals:
     """What one run of a query has reported so far."""
 
     batches: int = 0
+    batches_with_rows: int = 0
     rows_read: int = 0
     busy_ms: int = 0
     peak_state_rows: int = 0
@@ -94,6 +95,7 @@ class _ProgressListener(StreamingQueryListener):
     def onQueryProgress(self, event) -> None:
         progress, totals = event.progress, self.runs[str(event.progress.runId)]
         totals.batches += 1
+        totals.batches_with_rows += progress.numInputRows > 0
         totals.rows_read += progress.numInputRows
         totals.busy_ms += progress.durationMs.get("triggerExecution", 0)
         totals.peak_state_rows = max(totals.peak_state_rows, sum(op.numRowsTotal for op in progress.stateOperators))
@@ -119,9 +121,9 @@ def _listener(spark: SparkSession) -> _ProgressListener:
 
 
 def progress_summary(spark: SparkSession, query: StreamingQuery) -> dict:
-    """Totals over all batches of a query so far: batches, rows read, seconds spent in
-    triggers, rows read per busy second, the largest state held by its stateful operators
-    after a batch, and rows dropped as too late.
+    """Totals over all batches of a query so far: batches, those that read any rows, rows
+    read, seconds spent in triggers, rows read per busy second, the largest state held by its
+    stateful operators after a batch, and rows dropped as too late.
 
     Rows read count once per scan: a source both sides of a stream join read counts twice.
     """
@@ -130,6 +132,7 @@ def progress_summary(spark: SparkSession, query: StreamingQuery) -> dict:
         totals.ended.wait(60)  # events arrive shortly after the query has ended
     return {
         "batches": totals.batches,
+        "batches_with_rows": totals.batches_with_rows,
         "rows_read": totals.rows_read,
         "busy_seconds": round(totals.busy_ms / 1000.0, 3),
         "rows_per_second": round(totals.rows_read * 1000.0 / totals.busy_ms, 1) if totals.busy_ms else 0.0,
