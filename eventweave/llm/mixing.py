@@ -82,10 +82,13 @@ def with_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", source
             .drop(*cell, "_before", "_rank"))
 
 
-def mix_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: every document as often as it has copies, with the input's columns."""
-    mixed = with_copies(docs, **options)
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(*docs.columns)
+def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
+    """The mix itself: every document as often as it has copies, with the input's columns,
+    whatever their names (see ``with_copies``)."""
+    packed = docs.select(F.struct(*docs.columns).alias("row"), F.col(key).alias("key"), F.col(source).alias("origin"),
+                         word_count(text).alias("size"))
+    mixed = with_copies(packed, key="key", source="origin", **options)
+    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from relations between sets:
 * In each list the set with the best position is compared with all others. Sets similar to
   it are in its component and aren't compared among themselves. For the others, the
   overlap of two sets is bounded by their known overlaps with that hub, and only pairs
-  that may pass are compared.
+  that may pass are compared. So pages made from one template, too different to pass, cost
+  no comparisons of their own.
 """
 
 from __future__ import annotations
@@ -108,8 +109,8 @@ def similar(percent: int, common: str = "common", a: str = "size_a", b: str = "s
 
 def similar_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar sets, from rows of ``index_entries`` with distinct sets."""
-    entries = stored(sets.select("key", "size", F.explode(F.arrays_zip("grams", "reach")).alias("e"))
-                     .select("key", "size", "e.grams", "e.reach"), "ngram-index")
+    entries = stored(sets.select("key", "size", F.size("shared").alias("n_shared"), F.explode(F.arrays_zip("grams", "reach")).alias("e"))
+                     .select("key", "size", "n_shared", "e.grams", "e.reach"), "ngram-index")
     hubs = (entries.groupBy("grams").agg(F.min(F.struct(-F.col("reach"), "key", "size")).alias("hub"), F.count("*").alias("n"))
             .filter("n > 1").select("grams", F.col("hub.key").alias("hub"), (-F.col("hub.col1")).alias("hub_reach"),
                                     F.col("hub.size").alias("hub_size")))
@@ -125,22 +126,36 @@ def similar_links(sets: DataFrame, percent: int) -> DataFrame:
     known = compared.select(F.col("a").alias("key"), F.col("b").alias("hub"), F.col("common").alias("with_hub"))
     members = (lists.join(component, "key", "left").join(known, ["key", "hub"], "left")
                .select("grams", "key", "size", "reach", F.coalesce("known", "key").alias("component"),
-                       F.when(F.col("key") == F.col("hub"), F.col("size")).otherwise(F.col("with_hub")).alias("with_hub")))
+                       F.when(F.col("key") == F.col("hub"), F.col("size")).otherwise(F.col("with_hub")).alias("with_hub"),
+                       F.greatest(F.col("n_shared") - F.col("with_hub"), F.lit(0)).alias("beside_hub")))
     open_lists = members.groupBy("grams").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
+    members = members.withColumns({"with_hub": F.coalesce("with_hub", F.lit(-1)), "beside_hub": F.coalesce("beside_hub", F.lit(0))})
     members = stored(members.join(open_lists.select("grams"), "grams"), "ngram-open")
-    blocks = members.groupBy("grams", "component").agg(F.min("size").alias("least"), F.max("reach").alias("reach"))
-    side = lambda df, end: df.select("grams", *[F.col(c).alias(c + end) for c in df.columns if c != "grams"])
-    near = (side(blocks, "_a").join(side(blocks, "_b"), "grams")
-            .filter("component_a < component_b and least_a <= reach_b and least_b <= reach_a")
-            .select("grams", "component_a", "component_b"))
-    most = "least(with_hub_a + size_b - with_hub_b, with_hub_b + size_a - with_hub_a)"
-    pairs = (near.join(side(members, "_a"), ["grams", "component_a"]).join(side(members, "_b"), ["grams", "component_b"])
-             .filter("size_a <= reach_b and size_b <= reach_a")
-             .filter(F.coalesce(F.expr(similar(percent, most)), F.lit(True)))
-             .select(F.col("key_a").alias("a"), F.col("key_b").alias("b"), "size_a", "size_b").distinct())
+
+    # Two sets share at most what both share with the hub and what both have beside it that any
+    # other set has. That depends on four numbers, alike for many sets, so these are compared
+    # first, then components, and only then the sets themselves.
+    shape, side = ["size", "reach", "with_hub", "beside_hub"], _numbered
+    shapes = members.select("grams", *shape).distinct()
+    most = "least(with_hub_a, with_hub_b) + least(beside_hub_a, beside_hub_b)"
+    near = side(shapes, "_a").join(side(shapes, "_b"), "grams").filter("size_a <= reach_b and size_b <= reach_a").filter(
+        F.expr(f"least(with_hub_a, with_hub_b) < 0 or {similar(percent, most)}"))
+    both = [c + end for end in ("_a", "_b") for c in shape]
+    blocks = members.select("grams", "component", *shape).distinct()
+    for end in ("_a", "_b"):
+        near = near.join(side(blocks, end), ["grams", *[c + end for c in shape]])
+    near = near.filter("component_a < component_b").select("grams", *both, "component_a", "component_b")
+    for end in ("_a", "_b"):
+        near = near.join(side(members, end), ["grams", "component" + end, *[c + end for c in shape]])
+    pairs = near.select(F.col("key_a").alias("a"), F.col("key_b").alias("b"), "size_a", "size_b").distinct()
     return direct.unionByName(compare(pairs, sets).filter(similar(percent)).select("a", "b"))
 
 
+def _numbered(rows: DataFrame, end: str) -> DataFrame:
+    """Rows as one side of a pair, their columns but ``grams`` named with an ending."""
+    return rows.select("grams", *[F.col(c).alias(c + end) for c in rows.columns if c != "grams"])
+
+
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id",
                    text: str = "text") -> DataFrame:
     """(key, n_shingles, component) of every document.
@@ -165,10 +180,19 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
 
 def keep_distinct(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id",
                   text: str = "text") -> DataFrame:
-    """One document of each group of similar ones, that with the smallest key."""
+    """One document of each group of similar ones, that with the smallest key.
+
+    Of rows that repeat a key and its text one stays. Rows without a key all stay.
+    """
     found = similar_groups(docs, width, percent, key, text)
     dropped = found.filter(F.col("key") != F.col("component")).select(F.col("key").alias(key))
-    return docs.join(dropped, key, "left_anti")
+    kept = docs.join(dropped, key, "left_anti")
+    repeated = stored(found.filter("key is not null").groupBy(F.col("key").alias(key)).count().filter("count > 1").select(key),
+                      "ngram-repeated")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, key, "left_anti").unionByName(
+        kept.join(repeated, key, "left_semi").dropDuplicates([key, text]).select(*kept.columns))
 
 
 def group_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -83,6 +83,32 @@ def test_keep_distinct_leaves_one_of_each_group(docs):
     assert {r.doc_id for r in kept.collect()} == {r.component for r in groups.collect()}
 
 
+def test_repeated_rows_leave_one_similar_text(docs):
+    kept = ngram_join.keep_distinct(docs.unionByName(docs))
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in ngram_join.keep_distinct(docs).collect())
+    nameless = docs.limit(3).withColumn("doc_id", F.lit(None).cast("long"))
+    assert ngram_join.keep_distinct(nameless).count() == 3
+
+
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    """Made-up pages that share most words, but too few to pass as similar."""
+    compared, compare = [], ngram_join.compare
+
+    def counting(pairs, sets):
+        compared.append(pairs.count())
+        return compare(pairs, sets)
+
+    monkeypatch.setattr(ngram_join, "compare", counting)
+    template = " ".join(f"t{i}" for i in range(400))
+    for pages in (100, 300):
+        compared.clear()
+        rows = [(p, template + " " + " ".join(f"own{p}x{i}" for i in range(26 + p % 5))) for p in range(pages)]
+        rows += [(1000 + p, text + " end") for p, text in rows[:10]]
+        found = ngram_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90)
+        assert {r.key: r.component for r in found.collect()} == {p: p % 1000 for p, _ in rows}
+        assert 0 < sum(compared) < 8 * pages
+
+
 def without_repeats(rows, length=50):
     """Remaining bytes and removed ranges, remembering every string of the length seen so far."""
     seen, out = set(), {}

@@ -60,6 +60,13 @@ def test_mix_meets_targets(docs):
     assert mixed.columns == many.columns and mixed.count() == sum(r.copies for r in rows)
 
 
+def test_mix_keeps_columns_of_any_name(docs):
+    named = docs.selectExpr("*", "-1 as size", "-2 as target", "'x' as source_size", "-3 as copies", "'y' as row")
+    mixed = mixing.mix_documents(named)
+    assert mixed.schema == named.schema and mixed.count() > 0
+    assert mixed.exceptAll(mixed.filter("size = -1 and target = -2 and copies = -3 and row = 'y'")).count() == 0
+
+
 def test_mix_of_no_rows(empty):
     assert mixing.with_copies(empty).count() == 0
 
