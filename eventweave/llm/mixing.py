@@ -12,7 +12,7 @@ from __future__ import annotations
 import random
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventweave.llm.tables import documents, word_count
@@ -49,19 +49,25 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, max_copie
     return levelled.select("source", "source_size", target.alias("target"))
 
 
+def _content(docs: DataFrame) -> Column:
+    return F.xxhash64(*[F.col(c).cast("string") for c in docs.columns])
+
+
 def with_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-                weights: Sequence[int] = WEIGHTS, max_copies: int = MAX_COPIES, seed: int = 0) -> DataFrame:
+                weights: Sequence[int] = WEIGHTS, max_copies: int = MAX_COPIES, seed: int = 0,
+                tie: str | None = None) -> DataFrame:
     """Add ``size`` (words), ``source_size``, ``target`` (its source's) and ``copies``.
 
     The text column may be replaced by a ready ``size`` column. Null texts have size 0; a
     null source is a source of its own, the last one. Documents of sources without words
     get no copies. Repeated rows count each. Input columns with the added names are
-    replaced (but for a ready ``size``).
+    replaced (but for a ready ``size``). Documents equal in size and key are told apart by the
+    column ``tie``, or by a hash of all columns.
     """
     rows = docs.drop("source_size", "target", "copies")
     if text in docs.columns:
         rows = rows.withColumn("size", word_count(text))
-    content = F.xxhash64(*[F.col(c).cast("string") for c in docs.columns])
+    content = F.col(tie) if tie else _content(docs)
     rows = (rows.withColumn("_source", F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("")))
             .withColumn("_class", F.floor(F.log2(F.col("size") + 1) * 8).cast("int"))
             .withColumn("_bucket", F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(RANK_BUCKETS)).cast("int")))
@@ -86,8 +92,8 @@ def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", sour
     """The mix itself: every document as often as it has copies, with the input's columns,
     whatever their names (see ``with_copies``)."""
     packed = docs.select(F.struct(*docs.columns).alias("row"), F.col(key).alias("key"), F.col(source).alias("origin"),
-                         word_count(text).alias("size"))
-    mixed = with_copies(packed, key="key", source="origin", **options)
+                         word_count(text).alias("size"), _content(docs).alias("tie"))
+    mixed = with_copies(packed, key="key", source="origin", tie="tie", **options)
     return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
