@@ -7,6 +7,7 @@ the batch jobs.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Sequence
 
@@ -18,8 +19,12 @@ from eventweave.session import run_dir
 from eventweave.sources.tables import read_table
 from eventweave.streaming import flow, indexer
 
-#: Files a table is laid out as; a stream reads one in each batch.
+#: Ranges that a table is laid out as; a stream reads one in each batch. There are more if one
+#: had over ``BATCH_ROWS`` rows, since a stream's state holds about two batches.
 FILES = 8
+BATCH_ROWS = 3_000_000
+#: Rows that one task sorts and writes; a larger range is kept in several files.
+FILE_ROWS = 250_000
 
 
 def lay_out(table: DataFrame, folder: str, order: Sequence[str], files: int = FILES) -> None:
@@ -39,8 +44,11 @@ def lay_out(table: DataFrame, folder: str, order: Sequence[str], files: int = FI
 def as_stream(table: DataFrame, root: str, order: Sequence[str], files: int = FILES) -> DataFrame:
     """The table's rows as a stream, one range of ``order`` in each batch."""
     folder = os.path.join(root, "source")
-    lay_out(table, folder, order, files)
-    return table.sparkSession.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    rows = table.count()
+    batches = max(files, math.ceil(rows / BATCH_ROWS))
+    at_once = max(1, math.ceil(rows / batches / FILE_ROWS))
+    lay_out(table, folder, order, batches * at_once)
+    return table.sparkSession.readStream.schema(table.schema).option("maxFilesPerTrigger", at_once).parquet(folder)
 
 
 def new_run(spark: SparkSession, job: str) -> tuple[str, flow.StreamRun]:
@@ -70,14 +78,16 @@ def stream_topic_to_index(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_correlate(spark: SparkSession, base_dir: str) -> DataFrame:
     """All pairs of the windowed join, found incrementally."""
     root, run = new_run(spark, "stream_correlate")
-    flow.stream_pairs(_events(spark, base_dir, root), run)
+    events = _events(spark, base_dir, root)
+    flow.stream_pairs(events, run)
     return flow.read_pairs(spark, run.output)
 
 
 def correlate_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Start and joined documents, last write wins."""
     root, run = new_run(spark, "correlate_stream")
-    flow.stream_documents(_events(spark, base_dir, root), run)
+    events = _events(spark, base_dir, root)
+    flow.stream_documents(events, run)
     return flow.read_documents(spark, run.output)
 
 
@@ -115,7 +125,8 @@ def stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 def live_service(spark: SparkSession, base_dir: str) -> DataFrame:
     """The always-on service, with indices named by the date of writing."""
     root, run = new_run(spark, "live_service")
-    flow.live_documents(_messages(spark, base_dir, root), read_table(spark, base_dir, "writer_schemas"), run)
+    messages = _messages(spark, base_dir, root)
+    flow.live_documents(messages, read_table(spark, base_dir, "writer_schemas"), run)
     return flow.read_live_documents(spark, run.output)
 
 

@@ -24,3 +24,19 @@ def test_batches_follow_the_order(spark, odd, tmp_path):
     stream.writeStream.foreachBatch(look).trigger(availableNow=True).start().awaitTermination()
     assert len(seen) == 4 and sum(x[2] for x in seen) == table.count()
     assert all(a[1] <= b[0] for a, b in zip(seen, seen[1:]))
+
+
+def test_large_ranges_are_kept_in_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "FILE_ROWS", 100)
+    monkeypatch.setattr(replay, "BATCH_ROWS", 500)
+    stream = replay.as_stream(spark.range(3000), str(tmp_path), ["id"], files=4)
+    seen = []
+
+    def look(batch, _):
+        seen.append(batch.selectExpr("min(id)", "max(id)", "count(*)").first())
+
+    stream.writeStream.foreachBatch(look).trigger(availableNow=True).start().awaitTermination()
+    assert len(seen) == 6 and sum(x[2] for x in seen) == 3000
+    assert all(a[1] < b[0] for a, b in zip(seen, seen[1:]))
+    files = spark.read.parquet(str(tmp_path / "source")).groupBy("_metadata.file_name").count().collect()
+    assert len(files) == 30 and max(r["count"] for r in files) < 200
