@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,24 @@ def as_stream(table: DataFrame, root: str, order: Sequence[str], files: int = FI
     return table.sparkSession.readStream.schema(table.schema).option("maxFilesPerTrigger", at_once).parquet(folder)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in no more partitions than the cluster
+    works on at once, or a full batch has files.
+
+    In every batch each partition writes files of its own for each part of the state, which
+    takes longer than the rows do if there are many partitions with few rows.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    enough = max(spark.sparkContext.defaultParallelism, BATCH_ROWS // FILE_ROWS)
+    spark.conf.set(setting, str(min(int(usual), enough)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def new_run(spark: SparkSession, job: str) -> tuple[str, flow.StreamRun]:
     """A new folder for one run of a job, and where it keeps output and progress."""
     root = run_dir(spark, job)
@@ -126,7 +145,8 @@ def live_service(spark: SparkSession, base_dir: str) -> DataFrame:
     """The always-on service, with indices named by the date of writing."""
     root, run = new_run(spark, "live_service")
     messages = _messages(spark, base_dir, root)
-    flow.live_documents(messages, read_table(spark, base_dir, "writer_schemas"), run)
+    with state_partitions(spark):
+        flow.live_documents(messages, read_table(spark, base_dir, "writer_schemas"), run)
     return flow.read_live_documents(spark, run.output)
 
 
@@ -141,10 +161,12 @@ def stream_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     spent on them and the most rows held in state."""
     jobs = {"correlate_stream": flow.stream_documents, "stream_correlate": flow.stream_pairs,
             "stream_sessions": flow.stream_sessions, "stream_start_documents": flow.stream_start_documents}
+    events = _events(spark, base_dir, run_dir(spark, "stream_progress"))
     rows = []
     for name, job in jobs.items():
-        root, run = new_run(spark, name)
-        job(_events(spark, base_dir, root), run)
+        _, run = new_run(spark, name)
+        with state_partitions(spark):
+            job(events, run)
         done = run.progress
         rows.append((name, done["rows_read"] // _scans(run.query), done["batches_with_rows"], done["busy_seconds"],
                      done["peak_state_rows"]))

@@ -1,7 +1,10 @@
 """Tables replayed as streams."""
 
+import os
+
+from builders import events
 from eventweave.sources.tables import read_table
-from eventweave.streaming import replay
+from eventweave.streaming import flow, replay
 
 
 def test_progress_counts_every_row_once(spark, odd):
@@ -40,3 +43,21 @@ def test_large_ranges_are_kept_in_several_files(spark, tmp_path, monkeypatch):
     assert all(a[1] < b[0] for a, b in zip(seen, seen[1:]))
     files = spark.read.parquet(str(tmp_path / "source")).groupBy("_metadata.file_name").count().collect()
     assert len(files) == 30 and max(r["count"] for r in files) < 200
+
+
+def test_state_has_few_partitions(spark, tmp_path):
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "40")
+    try:
+        rows = events(spark, [(0, 1, "A", "PROCESS_START", "2024-01-01 12:00:00"), (0, 2, "A", "step", "2024-01-01 12:01:00")])
+        stream = replay.as_stream(rows, str(tmp_path), ["arrival_time"], files=1)
+        run = flow.StreamRun(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        with replay.state_partitions(spark):
+            flow.stream_pairs(stream, run)
+        assert spark.conf.get(setting) == "40"
+    finally:
+        spark.conf.set(setting, usual)
+    assert flow.read_pairs(spark, run.output).count() == 1
+    partitions = [x for x in os.listdir(tmp_path / "checkpoint" / "state" / "0") if x.isdigit()]
+    assert len(partitions) == max(spark.sparkContext.defaultParallelism, replay.BATCH_ROWS // replay.FILE_ROWS)
