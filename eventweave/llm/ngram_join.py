@@ -98,7 +98,8 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add ``common``, the number of n-grams that the sets of ``a`` and ``b`` share."""
     mine = sets.select(F.col("key").alias("a"), F.col("shared").alias("shared_a"))
     others = sets.select(F.col("key").alias("b"), F.col("shared").alias("shared_b"))
-    return (pairs.join(mine, "a").join(others, "b")
+    # One set may be the ``b`` of many pairs: they are dealt by ``a`` before any sets are compared.
+    return (pairs.join(others, "b").join(mine, "a")
             .withColumn("common", F.size(F.array_intersect("shared_a", "shared_b"))).drop("shared_a", "shared_b"))
 
 
@@ -112,34 +113,33 @@ def similar_links(sets: DataFrame, percent: int) -> DataFrame:
     entries = stored(sets.select("key", "size", F.size("shared").alias("n_shared"), F.explode(F.arrays_zip("grams", "reach")).alias("e"))
                      .select("key", "size", "n_shared", "e.grams", "e.reach"), "ngram-index")
     hubs = (entries.groupBy("grams").agg(F.min(F.struct(-F.col("reach"), "key", "size")).alias("hub"), F.count("*").alias("n"))
-            .filter("n > 1").select("grams", F.col("hub.key").alias("hub"), (-F.col("hub.col1")).alias("hub_reach"),
-                                    F.col("hub.size").alias("hub_size")))
-    lists = entries.join(hubs, "grams")
-    spokes = (lists.filter("key <> hub and size <= hub_reach and hub_size <= reach")
-              .select(F.col("key").alias("a"), F.col("hub").alias("b"), F.col("size").alias("size_a"),
-                      F.col("hub_size").alias("size_b")).distinct())
+            .filter("n > 1").select("grams", F.col("hub.key").alias("hub"), F.col("hub.size").alias("hub_size")))
+    lists = entries.join(hubs, "grams").filter("key <> hub")
+    spokes = lists.select(F.col("key").alias("a"), F.col("hub").alias("b"), F.col("size").alias("size_a"),
+                          F.col("hub_size").alias("size_b")).distinct()
     compared = stored(compare(spokes, sets), "ngram-join")
     direct = compared.filter(similar(percent)).select("a", "b")
 
     # What the hubs have left open: sets of one list in different components.
-    component = connected_components(direct).withColumnRenamed("component", "known")
-    known = compared.select(F.col("a").alias("key"), F.col("b").alias("hub"), F.col("common").alias("with_hub"))
-    members = (lists.join(component, "key", "left").join(known, ["key", "hub"], "left")
-               .select("grams", "key", "size", "reach", F.coalesce("known", "key").alias("component"),
-                       F.when(F.col("key") == F.col("hub"), F.col("size")).otherwise(F.col("with_hub")).alias("with_hub"),
-                       F.greatest(F.col("n_shared") - F.col("with_hub"), F.lit(0)).alias("beside_hub")))
-    open_lists = members.groupBy("grams").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    members = members.withColumns({"with_hub": F.coalesce("with_hub", F.lit(-1)), "beside_hub": F.coalesce("beside_hub", F.lit(0))})
-    members = stored(members.join(open_lists.select("grams"), "grams"), "ngram-open")
+    component = connected_components(direct)
+    known = (compared.select(F.col("a").alias("key"), F.col("b").alias("hub"), F.col("common").alias("with_hub"))
+             .join(component, "key", "left")
+             .join(component.select(F.col("key").alias("hub"), F.col("component").alias("around")), "hub", "left")
+             .select("key", "hub", "with_hub", F.coalesce("component", "key").alias("component"),
+                     (~F.coalesce(F.col("component") == F.col("around"), F.lit(False))).alias("outside")))
+    members = lists.join(known, ["key", "hub"]).select(
+        "grams", "key", "size", "reach", "component", "outside", "with_hub",
+        (F.col("n_shared") - F.col("with_hub")).alias("beside_hub"))
+    members = stored(_with_possible_partner(members, percent), "ngram-open")
 
     # Two sets share at most what both share with the hub and what both have beside it that any
     # other set has. That depends on four numbers, alike for many sets, so these are compared
     # first, then components, and only then the sets themselves.
     shape, side = ["size", "reach", "with_hub", "beside_hub"], _numbered
-    shapes = members.select("grams", *shape).distinct()
+    shapes = members.groupBy("grams", *shape).agg(F.min("component").alias("low"), F.max("component").alias("high"))
     most = "least(with_hub_a, with_hub_b) + least(beside_hub_a, beside_hub_b)"
-    near = side(shapes, "_a").join(side(shapes, "_b"), "grams").filter("size_a <= reach_b and size_b <= reach_a").filter(
-        F.expr(f"least(with_hub_a, with_hub_b) < 0 or {similar(percent, most)}"))
+    near = side(shapes, "_a").join(side(shapes, "_b"), "grams").filter(
+        f"low_a < high_b and size_a <= reach_b and size_b <= reach_a and {similar(percent, most)}")
     both = [c + end for end in ("_a", "_b") for c in shape]
     blocks = members.select("grams", "component", *shape).distinct()
     for end in ("_a", "_b"):
@@ -151,6 +151,23 @@ def similar_links(sets: DataFrame, percent: int) -> DataFrame:
     return direct.unionByName(compare(pairs, sets).filter(similar(percent)).select("a", "b"))
 
 
+def _with_possible_partner(members: DataFrame, percent: int) -> DataFrame:
+    """The members of index lists that may be similar to one in another component.
+
+    Sets outside the hub's component are held against the best that any set of their list
+    has, then the others against the best that the remaining ones outside have. So a list
+    costs as much as it has members, and few of them are left to pair.
+    """
+    for partner, judged in (F.lit(True), "outside"), (F.col("outside"), "not outside"):
+        best = members.filter(partner).groupBy("grams").agg(
+            F.min("size").alias("least_size"), F.max("with_hub").alias("most_with"), F.max("beside_hub").alias("most_beside"),
+            F.max("outside").alias("open")).filter("open").drop("open")
+        most = "least(with_hub, most_with) + least(beside_hub, most_beside)"
+        hopeful = f"least_size <= reach and {similar(percent, most, 'size', 'least_size')}"
+        members = members.join(best, "grams").filter(f"not ({judged}) or ({hopeful})").select(*members.columns)
+    return members
+
+
 def _numbered(rows: DataFrame, end: str) -> DataFrame:
     """Rows as one side of a pair, their columns but ``grams`` named with an ending."""
     return rows.select("grams", *[F.col(c).alias(c + end) for c in rows.columns if c != "grams"])

@@ -1,6 +1,7 @@
 """Exact copies, similar documents and repeated passages against brute force."""
 
 import hashlib
+import random
 import re
 from itertools import combinations
 
@@ -109,6 +110,45 @@ def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypat
         assert 0 < sum(compared) < 8 * pages
 
 
+def rows_of_joins(df):
+    """Run a query; how many rows each of its joins gave."""
+    df.collect()
+    todo, found = [df._jdf.queryExecution().executedPlan()], []
+    while todo:
+        node = todo.pop()
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            todo.append(node.executedPlan())
+        elif "QueryStage" in name:
+            todo.append(node.plan())
+        else:
+            if "Join" in name:
+                found.append(node.metrics().apply("numOutputRows").value())
+            todo += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
+def test_a_large_group_of_similar_texts_is_not_paired_with_itself(spark, monkeypatch):
+    """Made-up copies of one text, most of them changed little and some too much to pass."""
+    joined, compare = [], ngram_join.compare
+
+    def watching(pairs, sets):
+        joined.extend(rows_of_joins(pairs))
+        return compare(pairs, sets)
+
+    monkeypatch.setattr(ngram_join, "compare", watching)
+    rng = random.Random(3)
+    copies = []
+    for key in range(300):
+        words = [f"w{i}" for i in range(300)]
+        for place in rng.sample(range(300), rng.randrange(1, 16)):
+            words[place] = f"changed{rng.randrange(50)}"
+        copies.append((key, " ".join(words)))
+    ngram_join.similar_groups(spark.createDataFrame(copies, "doc_id long, text string"))
+    indexed = 300 * 60  # n-grams of the copies in the index, at most
+    assert 0 < max(joined) < indexed
+
+
 def without_repeats(rows, length=50):
     """Remaining bytes and removed ranges, remembering every string of the length seen so far."""
     seen, out = set(), {}
