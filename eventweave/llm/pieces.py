@@ -2,14 +2,17 @@
 
 Byte-level tokenizers split a text by a pattern before they merge bytes, so equal splits
 have equal token ids wherever they stand. A single space followed by anything but white
-space always starts a new split. So a text can be cut there quickly, and only pieces not
-seen before are split by the pattern.
+space always starts a new split. So texts can be cut there quickly, and only the distinct
+pieces of many texts are split by the pattern.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 import regex
 
 #: How the vocabulary's texts were split before bytes were merged.
@@ -17,10 +20,23 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 _SPACE_RUN = regex.compile(r" \s")
 _CUT = regex.compile(r" (?=\S)")
 
-#: Pieces and splits that a worker remembers; beyond that it starts afresh, so memory stays
-#: bounded.
-PIECES = 100_000
+#: Splits that a worker remembers: up to half of them since it last started afresh, and those
+#: from before, so memory stays bounded and frequent splits stay known.
 SPLITS = 400_000
+#: Characters of texts that are cut and encoded together.
+TOGETHER = 4_000_000
+
+
+def _runs(texts: Sequence[str]) -> Iterator[Sequence[str]]:
+    """Consecutive texts of about ``TOGETHER`` characters; a longer text is a run of its own."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        if size and size + len(text) > TOGETHER:
+            yield texts[start:i]
+            start, size = i, 0
+        size += len(text)
+    if start < len(texts):
+        yield texts[start:]
 
 
 class PieceEncoder:
@@ -31,25 +47,45 @@ class PieceEncoder:
 
     def __init__(self, encode: Callable[[Sequence[str]], Sequence[bytes]], remembered: int = SPLITS):
         self.encode, self.remembered = encode, remembered
-        self.pieces: dict[str, bytes] = {}
         self.splits: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def ids(self, texts: Sequence[str]) -> list[bytes]:
         """Token ids of each text."""
-        if len(self.pieces) > PIECES:
-            self.pieces = {}
+        return [ids for run in _runs(texts) for ids in self._encode_run(run)]
+
+    def _encode_run(self, texts: Sequence[str]) -> Iterator[bytes]:
         cut = [_CUT.split(text) if _SPACE_RUN.search(text) else text.split(" ") for text in texts]
-        missing = list(set().union(*(pieces[1:] for pieces in cut)).difference(self.pieces))
-        self.pieces.update(zip(missing, self._encode_pieces([" " + piece for piece in missing])))
-        firsts = self._encode_pieces([pieces[0] for pieces in cut])
-        get = self.pieces.__getitem__
-        return [first + b"".join(map(get, pieces[1:])) for first, pieces in zip(firsts, cut)]
-
-    def _encode_pieces(self, pieces: Sequence[str]) -> list[bytes]:
-        if len(self.splits) > self.remembered:
-            self.splits = {}
-        splits = [SPLIT.findall(piece) for piece in pieces]
-        missing = list(set().union(*splits).difference(self.splits))
+        firsts = [pieces[0] for pieces in cut]  # no space stands before these
+        for pieces in cut:
+            pieces[0] = ""
+        ends = np.cumsum([len(pieces) for pieces in cut])
+        coded = pa.array(chain.from_iterable(cut), pa.large_string(), size=int(ends[-1])).dictionary_encode()
+        del cut
+        distinct = [" " + piece for piece in coded.dictionary.to_numpy(zero_copy_only=False).tolist()]
+        codes = coded.indices.to_numpy().copy()
+        codes[np.append(0, ends[:-1])] = np.arange(len(distinct), len(distinct) + len(firsts))
+        known = pa.array(self._encode_pieces(distinct, firsts), pa.large_binary())
+        _, offsets, ids = known.take(pa.array(codes)).buffers()
+        bounds = np.frombuffer(offsets, dtype=np.int64)[np.append(0, ends)].tolist()
+        ids = memoryview(ids or b"")
+        return (bytes(ids[a:b]) for a, b in zip(bounds, bounds[1:]))
+
+    def _encode_pieces(self, spaced: Sequence[str], firsts: Sequence[str]) -> list[bytes]:
+        """Token ids of pieces that start with their space, and of others."""
+        whole = {piece for piece in spaced if piece.isascii() and piece[1:].isalpha()}  # nothing to split
+        split = {piece: SPLIT.findall(piece) for piece in chain(spaced, firsts) if piece not in whole}
+        self._learn(whole.union(*split.values()))
+        known = self.splits
+        return [known[piece] if piece in whole else b"".join([known[part] for part in split[piece]])
+                for piece in chain(spaced, firsts)]
+
+    def _learn(self, splits: set[str]) -> None:
+        if len(self.splits) > self.remembered // 2:
+            self.before, self.splits = self.splits, {}
+        missing = splits.difference(self.splits)
+        again = missing.intersection(self.before)
+        self.splits.update((split, self.before[split]) for split in again)
+        missing = list(missing - again)
         if missing:
             self.splits.update(zip(missing, self.encode(missing)))
-        return [b"".join(map(self.splits.__getitem__, parts)) for parts in splits]

@@ -33,7 +33,7 @@ SHARD_IDS = 2_000_000
 #: Splits whose ids a worker remembers; sorting and packing shards need memory too.
 REMEMBERED = 150_000
 #: Documents encoded at a time.
-SLICE = 256
+SLICE = 1000
 #: Stands for a null key.
 NULL_KEY = -(2**63)
 
@@ -41,17 +41,23 @@ SLOT = np.dtype([("fingerprint", "<u4"), ("count", "<u4"), ("offset", "<u8")])
 SHARD_SCHEMA = "shard long, n_ids long, keys binary, hash binary, slots binary, ids binary"
 
 
+def _byte_letters() -> str:
+    """The character that byte-level vocabularies write for each byte."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return "".join(chr(byte if byte in shown else next(others)) for byte in range(256))
+
+
 @lru_cache(maxsize=2)
 def piece_encoder(path: str) -> PieceEncoder:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks in parallel
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    # Splits go straight to the model, so the strings of special tokens are ordinary text.
+    merge, letters = Tokenizer.from_file(path).model.tokenize, dict(enumerate(_byte_letters()))
 
     def encode(splits: Sequence[str]) -> list[bytes]:
-        encoded = tokenizer.encode_batch_fast(list(splits), add_special_tokens=False)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (x.ids for x in encoded)]
+        written = (split.encode().decode("latin-1").translate(letters) for split in splits)
+        return [struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens]) for tokens in map(merge, written)]
 
     return PieceEncoder(encode, REMEMBERED)
 

@@ -8,7 +8,7 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-from eventweave.llm import byte_bpe, token_store
+from eventweave.llm import byte_bpe, pieces, token_store
 from eventweave.llm.pieces import SPLIT
 
 
@@ -32,6 +32,19 @@ def test_white_space_and_scripts(tokenizer_dir):
         assert np.frombuffer(ids, dtype="<u4").tolist() == library.encode_ordinary(text)
 
 
+def test_splits_that_return_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(pieces, "TOGETHER", 100)
+    asked = []
+
+    def encode(splits):
+        asked.extend(splits)
+        return [split.encode() for split in splits]
+
+    texts = [f"A  text{i:03} with, rare{i:03}\n words\t{i}" for i in range(300)] + ["", "long " * 90, " "]
+    assert pieces.PieceEncoder(encode, remembered=200).ids(texts) == [text.encode() for text in texts]
+    assert asked.count(" with") == asked.count(" words") == asked.count(",") == 1
+
+
 def test_store_reads_back_what_the_tokenizer_gives(spark, docs, tokenizer_dir, tmp_path):
     path = str(tmp_path / "store")
     token_store.write_tokens(docs, path)
