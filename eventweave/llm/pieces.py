@@ -1,32 +1,81 @@
-"""Encode texts piece by piece, each distinct piece once.
+"""Encode texts split by split, each distinct split once.
 
 Byte-level tokenizers split a text by a pattern before they merge bytes, so equal splits
-have equal token ids wherever they stand. A single space followed by anything but white
-space always starts a new split. So texts can be cut there quickly, and only the distinct
-pieces of many texts are split by the pattern.
+have equal token ids wherever they stand. The pattern only asks what kind of character
+stands where, so the splits of many texts are found at once, by array operations on the
+kinds of their characters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 
-#: How the vocabulary's texts were split before bytes were merged.
+#: How the vocabulary's texts were split before bytes were merged; ``split_texts`` does the same.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-_SPACE_RUN = regex.compile(r" \s")
-_CUT = regex.compile(r" (?=\S)")
+
+#: Kinds of characters. END stands after each text.
+OTHER, LETTER, NUMBER, SPACE, END = range(5)
 
 #: Splits that a worker remembers: up to half of them since it last started afresh, and those
 #: from before, so memory stays bounded and frequent splits stay known.
 SPLITS = 400_000
-#: Characters of texts that are cut and encoded together.
+#: Characters of texts that are split and encoded together.
 TOGETHER = 4_000_000
 
 
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """The kind of every code point."""
+    kinds, every = np.full(0x110000, OTHER, dtype=np.uint8), "".join(map(chr, range(0x110000)))
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+        for found in regex.finditer(pattern, every):
+            kinds[found.start():found.end()] = kind
+    return kinds
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
+
+
+def _split_starts(texts: Sequence[str]) -> np.ndarray:
+    """For each character of the joined texts, whether a split starts with it."""
+    ends = np.cumsum([len(text) + 1 for text in texts]) - 1
+    chars = _code_points("\0".join([*texts, ""]))
+    kinds = _kinds()[chars]
+    kinds[ends] = END
+    starts = np.append(True, kinds[1:] != kinds[:-1])
+    # The last white space before a word is no part of the run before it; a plain space joins the word.
+    before_word = (kinds[:-1] == SPACE) & (kinds[1:] < SPACE)
+    starts[:-1] |= before_word
+    starts[1:] &= ~(before_word & (chars[:-1] == ord(" ")))
+    # An apostrophe that starts a split takes the letters of a contraction with it.
+    marks = np.flatnonzero(chars == ord("'"))
+    marks = marks[starts[marks]]
+    one, two = chars[marks + 1], chars[np.minimum(marks + 2, len(chars) - 1)]
+    for letters in ("s", "t", "m", "d", "re", "ve", "ll"):
+        found = marks[(one == ord(letters[0])) & ((two == ord(letters[-1])) | (len(letters) == 1))]
+        starts[found + 1] = False
+        starts[found + 1 + len(letters)] = True
+    return np.delete(starts, ends)
+
+
+def split_texts(texts: Sequence[str]) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The splits of all texts in a row, and how many there are up to the end of each text."""
+    starts = np.flatnonzero(_split_starts(texts))
+    ends = np.searchsorted(starts, np.cumsum([len(text) for text in texts]))
+    joined = "".join(texts)
+    written = joined.encode()
+    if len(written) > len(joined):  # from characters to bytes
+        starts = np.flatnonzero(np.frombuffer(written, dtype=np.int8) >= -64)[starts]
+    offsets = np.append(starts, len(written)).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(written)), ends
+
+
 def _runs(texts: Sequence[str]) -> Iterator[Sequence[str]]:
     """Consecutive texts of about ``TOGETHER`` characters; a longer text is a run of its own."""
     start = size = 0
@@ -55,37 +104,25 @@ class PieceEncoder:
         return [ids for run in _runs(texts) for ids in self._encode_run(run)]
 
     def _encode_run(self, texts: Sequence[str]) -> Iterator[bytes]:
-        cut = [_CUT.split(text) if _SPACE_RUN.search(text) else text.split(" ") for text in texts]
-        firsts = [pieces[0] for pieces in cut]  # no space stands before these
-        for pieces in cut:
-            pieces[0] = ""
-        ends = np.cumsum([len(pieces) for pieces in cut])
-        coded = pa.array(chain.from_iterable(cut), pa.large_string(), size=int(ends[-1])).dictionary_encode()
-        del cut
-        distinct = [" " + piece for piece in coded.dictionary.to_numpy(zero_copy_only=False).tolist()]
-        codes = coded.indices.to_numpy().copy()
-        codes[np.append(0, ends[:-1])] = np.arange(len(distinct), len(distinct) + len(firsts))
-        known = pa.array(self._encode_pieces(distinct, firsts), pa.large_binary())
-        _, offsets, ids = known.take(pa.array(codes)).buffers()
+        splits, ends = split_texts(texts)
+        coded = splits.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(distinct)
+        known = pa.array(map(self.splits.__getitem__, distinct), pa.large_binary(), size=len(distinct))
+        _, offsets, ids = known.take(coded.indices).buffers()
         bounds = np.frombuffer(offsets, dtype=np.int64)[np.append(0, ends)].tolist()
         ids = memoryview(ids or b"")
         return (bytes(ids[a:b]) for a, b in zip(bounds, bounds[1:]))
 
-    def _encode_pieces(self, spaced: Sequence[str], firsts: Sequence[str]) -> list[bytes]:
-        """Token ids of pieces that start with their space, and of others."""
-        whole = {piece for piece in spaced if piece.isascii() and piece[1:].isalpha()}  # nothing to split
-        split = {piece: SPLIT.findall(piece) for piece in chain(spaced, firsts) if piece not in whole}
-        self._learn(whole.union(*split.values()))
-        known = self.splits
-        return [known[piece] if piece in whole else b"".join([known[part] for part in split[piece]])
-                for piece in chain(spaced, firsts)]
-
-    def _learn(self, splits: set[str]) -> None:
+    def _learn(self, splits: Sequence[str]) -> None:
+        """Have the ids of distinct splits in ``self.splits``."""
         if len(self.splits) > self.remembered // 2:
             self.before, self.splits = self.splits, {}
-        missing = splits.difference(self.splits)
-        again = missing.intersection(self.before)
-        self.splits.update((split, self.before[split]) for split in again)
-        missing = list(missing - again)
-        if missing:
-            self.splits.update(zip(missing, self.encode(missing)))
+        missing = []
+        for split in splits:
+            if split not in self.splits:
+                if (ids := self.before.get(split)) is None:
+                    missing.append(split)
+                else:
+                    self.splits[split] = ids
+        self.splits.update(zip(missing, self.encode(missing)))

@@ -9,7 +9,6 @@ place and number of its ids. Shards follow each other in ascending key order.
 from __future__ import annotations
 
 import os
-import struct
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -53,11 +52,18 @@ def piece_encoder(path: str) -> PieceEncoder:
     from tokenizers import Tokenizer
 
     # Splits go straight to the model, so the strings of special tokens are ordinary text.
-    merge, letters = Tokenizer.from_file(path).model.tokenize, dict(enumerate(_byte_letters()))
+    merge = Tokenizer.from_file(path).model.tokenize
+    letters = np.array([ord(letter) for letter in _byte_letters()], dtype="<u4")
 
     def encode(splits: Sequence[str]) -> list[bytes]:
-        written = (split.encode().decode("latin-1").translate(letters) for split in splits)
-        return [struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens]) for tokens in map(merge, written)]
+        joined = b"\xff".join([split.encode() for split in splits])  # a byte that UTF-8 never has
+        written = letters[np.frombuffer(joined, dtype=np.uint8)].tobytes().decode("utf-32-le").split("\xff")
+        ids, ends = [], [0]
+        for split in written:
+            ids += [token.id for token in merge(split)]
+            ends.append(4 * len(ids))
+        packed = np.array(ids, dtype="<u4").tobytes()
+        return [packed[a:b] for a, b in zip(ends, ends[1:])]
 
     return PieceEncoder(encode, REMEMBERED)
 

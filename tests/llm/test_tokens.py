@@ -32,6 +32,15 @@ def test_white_space_and_scripts(tokenizer_dir):
         assert np.frombuffer(ids, dtype="<u4").tolist() == library.encode_ordinary(text)
 
 
+def test_splits_of_many_texts_at_once():
+    rng = random.Random(2)
+    letters = " \n\t    \x85.,!'s'll'redvmt abAB19éßñ日本語👍🏽́\r\v\0"
+    texts = ["".join(rng.choice(letters) for _ in range(rng.randrange(40))) for _ in range(5000)] + ["", "'", "a'r", "'l", ""]
+    splits, ends = pieces.split_texts(texts)
+    bounds = [0, *ends.tolist()]
+    assert [splits[a:b].to_pylist() for a, b in zip(bounds, bounds[1:])] == [SPLIT.findall(text) for text in texts]
+
+
 def test_splits_that_return_are_encoded_once(monkeypatch):
     monkeypatch.setattr(pieces, "TOGETHER", 100)
     asked = []
